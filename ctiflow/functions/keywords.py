@@ -19,6 +19,9 @@ def keyword_tags(text: Column, keywords: list[str] | None = None) -> Column:
     There are no word boundaries, so "laptop" yields ``apt``.  A NULL text
     gives an empty array, never NULL.
     """
-    words = KEYWORDS if keywords is None else keywords
+    words = F.array(*[F.lit(w) for w in (KEYWORDS if keywords is None else keywords)])
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.filter(F.array(*[F.lit(w) for w in words]), lambda k: F.contains(lowered, k))
+    # The text is bound once as a lambda variable so it is lowered once, not
+    # once per keyword.
+    bound = F.transform(F.array(lowered), lambda t: F.filter(words, lambda k: F.contains(t, k)))
+    return F.get(bound, 0)

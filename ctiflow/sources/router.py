@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,38 +41,51 @@ def _case(normalizers, build):
     return expr
 
 
+_COLUMNS: dict = {}
+
+
+def _group_columns(normalizers):
+    """The projections of :func:`parse_group`, built once per process.
+
+    The expressions have thousands of nodes; assembling them through the
+    Python API costs seconds, so they are kept and reused by every query.
+    """
+    key = (tuple(normalizers), id(SparkContext._active_spark_context))
+    if key in _COLUMNS:
+        return _COLUMNS[key]
+    transport = common.transport_problem(F.col("source_name"), F.col("status"), F.col("error"))
+    parse_ok = transport.isNull() & (F.col("status") == 200) & F.col("body").isNotNull()
+    docs = [
+        F.when(parse_ok & (F.col("source_name") == n.source), n.parse(F.col("body"), F.col("request_key"))).alias(
+            f"_doc{i}"
+        )
+        for i, n in enumerate(normalizers)
+    ]
+    body_problem = _case(normalizers, lambda n: n.problem(F.col(f"_doc{normalizers.index(n)}")))
+    problem = F.coalesce(
+        transport,
+        F.when(F.col("_ok200") & F.col("_no_body"), F.lit("empty response body")),
+        F.when(F.col("_ok200"), body_problem),
+    )
+    items = _case(normalizers, lambda n: n.items(F.col(f"_doc{normalizers.index(n)}"), F.col("request_key")))
+    items = F.when(problem.isNull(), F.coalesce(items, common.empty_items())).otherwise(common.empty_items())
+    _COLUMNS[key] = (docs, problem.alias("problem"), items.alias("items"))
+    return _COLUMNS[key]
+
+
 def parse_group(payloads: DataFrame, normalizers) -> DataFrame:
     """Parsed frame (common.PARSED_COLUMNS) for the given normalizers."""
+    normalizers = list(normalizers)
     names = [n.source for n in normalizers]
+    docs, problem, items = _group_columns(normalizers)
     routed = payloads.filter(F.col("source_name").isin(*names))
-    transport = common.transport_problem(F.col("source_name"), F.col("status"), F.col("error"))
-    parse_ok = transport.isNull() & (F.col("status") == 200) & F.col("body").isNotNull()
-    docs = routed.select(
+    staged = routed.select(
         *common.META_COLUMNS,
         (F.col("status") == 200).alias("_ok200"),
         F.col("body").isNull().alias("_no_body"),
-        *[
-            F.when(parse_ok & (F.col("source_name") == n.source), n.parse(F.col("body"), F.col("request_key"))).alias(
-                f"_doc{i}"
-            )
-            for i, n in enumerate(normalizers)
-        ],
-    )
-    body_problem = _case(
-        list(normalizers),
-        lambda n: n.problem(F.col(f"_doc{normalizers.index(n)}")),
-    )
-    problem = F.coalesce(
-        common.transport_problem(F.col("source_name"), F.col("status"), F.col("error")),
-        F.when(F.col("_ok200") & F.col("_no_body"), F.lit("empty response body")),
-        F.when(F.col("_ok200"), body_problem),
+        *docs,
     )
-    items = _case(
-        list(normalizers),
-        lambda n: n.items(F.col(f"_doc{normalizers.index(n)}"), F.col("request_key")),
-    )
-    items = F.when(problem.isNull(), F.coalesce(items, common.empty_items())).otherwise(common.empty_items())
-    return docs.select(*common.META_COLUMNS, problem.alias("problem"), items.alias("items"))
+    return staged.select(*common.META_COLUMNS, problem, items)
 
 
 def parse_payloads(
@@ -111,9 +125,12 @@ def records_from_parsed(parsed: DataFrame, limit: int | None = None) -> DataFram
     """
     usable = parsed.filter(F.col("problem").isNull() & F.col("watched"))
     usable = common.limit_items(usable, limit)
+    # inline_outer, then drop the placeholder row of an empty array: a plain
+    # inline makes the optimizer push an inferred size(items) > 0 filter
+    # below the projection, which would build every item twice.
     exploded = usable.select(
-        "payload_id", "run_id", "source_name", "fetched_at", "landed_at", F.inline("items")
-    )
+        "payload_id", "run_id", "source_name", "fetched_at", "landed_at", F.inline_outer("items")
+    ).filter(F.col("item_pos").isNotNull())
     return exploded.select(
         "payload_id",
         "item_pos",

@@ -26,3 +26,14 @@ def register_sources(catalog: DataFrame, existing: DataFrame | None = None) -> D
         return incoming
     unseen = incoming.join(existing.select("name"), "name", "left_anti")
     return existing.select("name", "type", "url", "added_at").unionByName(unseen)
+
+# Reference SQL (DuckDB) for register_sources over the catalog view.
+REGISTER_SOURCES_SQL = """
+SELECT name, type, url, added_at
+FROM (
+    SELECT source_name AS name, source_type AS type, source_url AS url, declared_at AS added_at,
+           row_number() OVER (PARTITION BY source_name ORDER BY declared_at, source_type, source_url) AS rn
+    FROM source_catalog
+)
+WHERE rn = 1
+"""

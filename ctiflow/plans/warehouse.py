@@ -43,6 +43,18 @@ def dim_source(registry: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB) for dim_source over the catalog view.
+DIM_SOURCE_SQL = """
+SELECT name AS source_key, name AS source_name, type AS source_type, url AS source_url, added_at
+FROM (
+    SELECT source_name AS name, source_type AS type, source_url AS url, declared_at AS added_at,
+           row_number() OVER (PARTITION BY source_name ORDER BY declared_at, source_type, source_url) AS rn
+    FROM source_catalog
+)
+WHERE rn = 1
+"""
+
+
 def _date_row(d):
     return F.struct(
         d.alias("date_key"),

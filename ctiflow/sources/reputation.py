@@ -114,3 +114,20 @@ def reputation_summaries(payloads: DataFrame) -> DataFrame:
         F.col("request_key").alias("domain"),
         reputation_summary(F.col("attrs")).alias("summary"),
     )
+
+# Reference SQL (DuckDB) for reputation_verdict over the payloads view.
+REPUTATION_VERDICT_SQL = """
+WITH lookups AS (
+    SELECT payload_id, request_key AS domain,
+           coalesce(try_cast(json_extract(body, '$.data.attributes.last_analysis_stats.malicious') AS BIGINT), 0)
+               AS malicious,
+           coalesce(try_cast(json_extract(body, '$.data.attributes.last_analysis_stats.suspicious') AS BIGINT), 0)
+               AS suspicious
+    FROM (SELECT DISTINCT * FROM payloads)
+    WHERE source_name = 'virustotal' AND status = 200 AND error IS NULL
+      AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+)
+SELECT payload_id, domain, malicious, suspicious,
+       CASE WHEN malicious > 0 THEN 'malicious' WHEN suspicious > 0 THEN 'suspicious' ELSE 'harmless' END AS verdict
+FROM lookups
+"""

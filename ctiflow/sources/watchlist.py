@@ -28,3 +28,18 @@ def watchlist_domains(lines: DataFrame, limit: int | None = None) -> DataFrame:
 def watched_domains(lines: DataFrame) -> DataFrame:
     """The distinct watched domains, for semi-joins against request keys."""
     return watchlist_domains(lines).select("domain").distinct()
+
+# Reference SQL (DuckDB) for watchlist_domains over a view of the raw lines.
+# The class is Python's whitespace: separators (Z) plus the control
+# characters TAB..CR, FS..US and NEL.
+WATCHLIST_DOMAINS_SQL = r"""
+SELECT line_no, domain
+FROM (
+    SELECT line_no,
+           regexp_replace(line,
+               '^[\pZ\t\n\x0b\x0c\r\x{1c}-\x{1f}\x{85}]+|[\pZ\t\n\x0b\x0c\r\x{1c}-\x{1f}\x{85}]+$',
+               '', 'g') AS domain
+    FROM watchlist_lines
+)
+WHERE domain <> '' AND NOT starts_with(domain, '#')
+"""

@@ -55,12 +55,14 @@ def _group_columns(normalizers):
         return _COLUMNS[key]
     transport = common.transport_problem(F.col("source_name"), F.col("status"), F.col("error"))
     parse_ok = transport.isNull() & (F.col("status") == 200) & F.col("body").isNotNull()
-    docs = [
-        F.when(parse_ok & (F.col("source_name") == n.source), n.parse(F.col("body"), F.col("request_key"))).alias(
-            f"_doc{i}"
-        )
-        for i, n in enumerate(normalizers)
-    ]
+    docs = []
+    for i, n in enumerate(normalizers):
+        gate = parse_ok & (F.col("source_name") == n.source)
+        # The body is gated before it reaches the parser: Spark evaluates a
+        # Python UDF for every row, outside any CASE around it, so only the
+        # source's own bodies may be passed in.
+        body = F.when(gate, F.col("body"))
+        docs.append(F.when(gate, n.parse(body, F.col("request_key"))).alias(f"_doc{i}"))
     body_problem = _case(normalizers, lambda n: n.problem(F.col(f"_doc{normalizers.index(n)}")))
     problem = F.coalesce(
         transport,
@@ -73,12 +75,25 @@ def _group_columns(normalizers):
     return _COLUMNS[key]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the input has fewer splits.
+
+    Parsing costs milliseconds per body, so a small input stored in a few
+    row groups would otherwise be parsed by a few tasks.  A large input
+    already has more splits than cores and is left alone: no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_group(payloads: DataFrame, normalizers) -> DataFrame:
     """Parsed frame (common.PARSED_COLUMNS) for the given normalizers."""
     normalizers = list(normalizers)
     names = [n.source for n in normalizers]
     docs, problem, items = _group_columns(normalizers)
-    routed = payloads.filter(F.col("source_name").isin(*names))
+    routed = spread(payloads.filter(F.col("source_name").isin(*names)))
     staged = routed.select(
         *common.META_COLUMNS,
         (F.col("status") == 200).alias("_ok200"),
@@ -123,8 +138,9 @@ def records_from_parsed(parsed: DataFrame, limit: int | None = None) -> DataFram
 
     Columns: schemas.RECORD_COLUMNS plus fetched_at, landed_at, raw_json.
     """
-    usable = parsed.filter(F.col("problem").isNull() & F.col("watched"))
-    usable = common.limit_items(usable, limit)
+    # Failed payloads already carry no items.  Filtering on ``problem`` here
+    # would be pushed below the parse and evaluate every parser twice.
+    usable = common.limit_items(parsed.filter(F.col("watched")), limit)
     # inline_outer, then drop the placeholder row of an empty array: a plain
     # inline makes the optimizer push an inferred size(items) > 0 filter
     # below the projection, which would build every item twice.

@@ -481,3 +481,13 @@ def approx_distinct_subdomains(spark: SparkSession, folder: str) -> DataFrame:
 def publish_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate publish-to-collection lag quantiles per source."""
     return profiles.publish_lag_quantiles(_store(_tables(spark, folder)))
+
+
+def cve_rescoring(spark: SparkSession, folder: str) -> DataFrame:
+    """CVEs whose severity changed between fetches."""
+    return profiles.cve_rescoring(_records(_tables(spark, folder), [vulnerabilities.NORMALIZER]))
+
+
+def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest publish time against newest collection time per source."""
+    return profiles.source_freshness(_store(_tables(spark, folder)))

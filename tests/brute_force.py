@@ -244,3 +244,64 @@ def store(recs):
         if h not in first:
             first[h] = dict(r, content_hash=h, tags=list(dict.fromkeys(r["tags"])))
     return first
+
+
+SOURCES = ["sans_isc", "nvd_cve", "packetstorm", "virustotal", "crtsh_subdomains"]
+
+
+def body_ok(p):
+    """Whether a status-200 body is what its source needs."""
+    src, body, key = p["source_name"], p["body"], p["request_key"]
+    if body is None:
+        return False
+    if src == "sans_isc":
+        return feed_records(body) is not None
+    if src in ("nvd_cve", "virustotal"):
+        return cve_records(body) is not None if src == "nvd_cve" else reputation_record(body, key or "") is not None
+    if src == "crtsh_subdomains":
+        return hosts(body, key or "") is not None
+    if src == "packetstorm":
+        return listing_records(body, key) is not None
+    return True
+
+
+def failed(p):
+    if p["source_name"] not in SOURCES:
+        return False
+    if p["error"] is not None or p["status"] is None:
+        return True
+    if p["source_name"] == "virustotal" and p["status"] == 404:
+        return False
+    if p["status"] != 200:
+        return True
+    return not body_ok(p)
+
+
+def distinct(payload_rows):
+    seen, out = set(), []
+    for p in payload_rows:
+        if p["payload_id"] not in seen:
+            seen.add(p["payload_id"])
+            out.append(p)
+    return out
+
+
+def run_stats(payload_rows, watch_lines, runs):
+    recs = records(payload_rows, watch_lines)
+    kept = store(recs)
+    pairs = {(p["run_id"], p["source_name"]) for p in payload_rows}
+    for r in runs:
+        for s in r["sources"]:
+            pairs.add((r["run_id"], s))
+    out = {k: [0, 0, 0, None] for k in pairs}
+    for r in recs:
+        out[(r["run_id"], r["source_name"])][0] += 1
+    for r in kept.values():
+        out[(r["run_id"], r["source_name"])][1] += 1
+    fails = sorted((p for p in distinct(payload_rows) if failed(p)), key=lambda p: (p["fetched_at"], p["payload_id"]))
+    for p in fails:
+        o = out[(p["run_id"], p["source_name"])]
+        o[2] += 1
+        if o[3] is None:
+            o[3] = p
+    return out

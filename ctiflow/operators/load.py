@@ -12,6 +12,8 @@ Layout of a job folder (all Parquet):
 
 Every step is idempotent: payloads already in the ledger and hashes
 already in the store are skipped, so re-running a batch appends nothing.
+The ledger is written after the store, so a job lost half-way is repaired
+by running it again.
 """
 
 from __future__ import annotations
@@ -131,13 +133,13 @@ def collection_run(
     parsed = spark.read.parquet(staged)
 
     ledger = _read_if_exists(spark, layout.ledger)
-    outcomes = payload_outcomes(parsed)
     if ledger is not None:
-        outcomes = outcomes.join(ledger.select("payload_id"), "payload_id", "left_anti")
         parsed = parsed.join(ledger.select("payload_id"), "payload_id", "left_anti")
-    outcomes.write.mode("append").parquet(layout.ledger)
 
+    quarantined = _read_if_exists(spark, layout.payload_errors)
     errors = errors_from_parsed(parsed).dropDuplicates(["payload_id"])
+    if quarantined is not None:
+        errors = errors.join(quarantined.select("payload_id"), "payload_id", "left_anti")
     errors.write.mode("append").parquet(layout.payload_errors)
     all_errors = spark.read.parquet(layout.payload_errors)
 
@@ -150,6 +152,11 @@ def collection_run(
         )
     _, appended = load_observations(spark, records, layout, order)
 
+    # The ledger is written last: a payload counts as loaded only once its
+    # records are in the store, so a job lost before this point is simply
+    # run again and the store's anti-join skips what was already appended.
+    payload_outcomes(parsed).write.mode("append").parquet(layout.ledger)
+
     stats = run_stats(
         spark.read.parquet(layout.ledger),
         read_observations(spark, layout),

@@ -78,3 +78,17 @@ def test_stream_with_restart_equals_batch(spark, data_dir, scratch_dir):
     stats = spark.read.parquet(layout.run_stats)
     assert stats.agg(F.sum("new")).first()[0] == batch.count()
     assert stats.filter(F.col("fetched") != F.col("new") + F.col("duplicates")).count() == 0
+
+
+def test_rerun_repairs_a_job_lost_after_appending(spark, data_dir, scratch_dir):
+    t = Tables(spark, os.path.join(data_dir, "sf0.01"))
+    whole = load.StoreLayout(os.path.join(scratch_dir, "whole"))
+    load.collection_run(spark, t.payloads, t.watchlist_lines, t.collection_runs, t.source_catalog, whole)
+    # A job that appended part of its records and was lost before its ledger.
+    broken = load.StoreLayout(os.path.join(scratch_dir, "broken"))
+    records = router.records_from_parsed(router.parse_payloads(t.payloads, t.watchlist_lines))
+    load.load_observations(spark, records.filter(F.col("source_name") == "nvd_cve"), broken)
+    load.collection_run(spark, t.payloads, t.watchlist_lines, t.collection_runs, t.source_catalog, broken)
+    assert _rows(load.read_observations(spark, broken)) == _rows(load.read_observations(spark, whole))
+    new_total = spark.read.parquet(broken.run_stats).agg(F.sum("new")).first()[0]
+    assert new_total == load.read_observations(spark, whole).count()

@@ -44,9 +44,17 @@ def _payloads(t: Tables) -> DataFrame:
 
 
 def _records(t: Tables, normalizers=None, distinct: bool = True, limit: int | None = None) -> DataFrame:
-    payloads = _payloads(t) if distinct else t.payloads
-    parsed = router.parse_payloads(payloads, t.watchlist_lines, normalizers)
-    return router.records_from_parsed(parsed, limit)
+    """Records of the landed payloads.
+
+    Bodies are parsed where they lie; re-delivered copies are removed
+    afterwards on the records themselves (keyed by payload_id, item_pos),
+    so the shuffle carries parsed fields instead of raw bodies.
+    """
+    parsed = router.parse_payloads(t.payloads, t.watchlist_lines, normalizers)
+    records = router.records_from_parsed(parsed, limit)
+    if distinct:
+        records = records.dropDuplicates(["payload_id", "item_pos"])
+    return records
 
 
 def _store(t: Tables) -> DataFrame:
@@ -149,8 +157,8 @@ def subdomain_records(spark: SparkSession, folder: str) -> DataFrame:
 def payload_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Failed payloads with their error text."""
     t = _tables(spark, folder)
-    parsed = router.parse_payloads(_payloads(t), t.watchlist_lines)
-    return router.errors_from_parsed(parsed).drop("fetched_at")
+    parsed = router.parse_payloads(t.payloads, t.watchlist_lines)
+    return router.errors_from_parsed(parsed).drop("fetched_at").dropDuplicates(["payload_id"])
 
 
 def unified_records(spark: SparkSession, folder: str) -> DataFrame:

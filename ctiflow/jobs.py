@@ -24,8 +24,8 @@ from ctiflow.operators.observations import dedupe_observations as _dedupe
 from ctiflow.operators.observations import first_records, record_hashes, with_content_hash
 from ctiflow.plans import reports, trends, warehouse
 from ctiflow.schemas import OBSERVATION_COLUMNS, RECORD_COLUMNS
-from ctiflow.session import configure, new_work_dir
-from ctiflow.sources import certificates, common, feeds, listings, reputation, router, vulnerabilities
+from ctiflow.session import checkpoint_root, configure, new_work_dir
+from ctiflow.sources import certificates, feeds, listings, reputation, router, vulnerabilities
 from ctiflow.sources.tables import Tables
 from ctiflow.sources.watchlist import watched_domains, watchlist_domains as _watchlist_domains
 from ctiflow.streaming import ingest
@@ -38,11 +38,6 @@ def _tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
-def _payloads(t: Tables) -> DataFrame:
-    """Payloads with re-delivered copies removed, for per-record results."""
-    return common.distinct_payloads(t.payloads)
-
-
 def _records(t: Tables, normalizers=None, distinct: bool = True, limit: int | None = None) -> DataFrame:
     """Records of the landed payloads.
 
@@ -57,12 +52,27 @@ def _records(t: Tables, normalizers=None, distinct: bool = True, limit: int | No
     return records
 
 
-def _store(t: Tables) -> DataFrame:
+def _store(t: Tables, parsed: DataFrame | None = None) -> DataFrame:
     """The observation store as first-write-wins over all landed payloads.
 
     Copies need no removal here: they collapse in the aggregation by hash.
     """
-    return first_records(_records(t, distinct=False)).select(*OBSERVATION_COLUMNS)
+    if parsed is None:
+        records = _records(t, distinct=False)
+    else:
+        records = router.records_from_parsed(parsed)
+    return first_records(records).select(*OBSERVATION_COLUMNS)
+
+
+def _parsed_once(t: Tables) -> DataFrame:
+    """Parse every payload once into a reliable checkpoint.
+
+    For jobs that derive several views (records, the store, per-payload
+    outcomes) from the same parse; the bodies are parsed one time and the
+    lineage is cut in the shared checkpoint folder.
+    """
+    checkpoint_root(t.spark)
+    return router.parse_payloads(t.payloads, t.watchlist_lines).checkpoint(eager=True)
 
 
 def _registry(t: Tables) -> DataFrame:
@@ -94,7 +104,7 @@ def keyword_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """Publish date text and its UTC ISO form per feed item."""
-    return feeds.feed_timestamps(_payloads(_tables(spark, folder)))
+    return feeds.feed_timestamps(_tables(spark, folder).payloads).dropDuplicates(["payload_id", "item_pos"])
 
 
 def cve_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,20 +115,24 @@ def cve_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def cve_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Severity per CVE record."""
-    return vulnerabilities.cve_severities(_payloads(_tables(spark, folder)))
+    return vulnerabilities.cve_severities(_tables(spark, folder).payloads).dropDuplicates(["payload_id", "item_pos"])
 
 
 def english_description(spark: SparkSession, folder: str) -> DataFrame:
     """English description per CVE record."""
-    return vulnerabilities.english_descriptions(_payloads(_tables(spark, folder)))
+    return vulnerabilities.english_descriptions(_tables(spark, folder).payloads).dropDuplicates(
+        ["payload_id", "item_pos"]
+    )
 
 
 def listing_entries(spark: SparkSession, folder: str, link_pattern: str | None = None) -> DataFrame:
     """File entries of landed listing pages."""
     t = _tables(spark, folder)
     if link_pattern is None:
-        return listings.listing_entries(_payloads(t))
-    return listings.listing_entries(_payloads(t), link_pattern)
+        entries = listings.listing_entries(t.payloads)
+    else:
+        entries = listings.listing_entries(t.payloads, link_pattern)
+    return entries.dropDuplicates(["payload_id", "item_pos"])
 
 
 def listing_records(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
@@ -129,12 +143,12 @@ def listing_records(spark: SparkSession, folder: str, limit: int | None = None)
 
 def reputation_verdict(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict per successful reputation lookup."""
-    return reputation.reputation_verdicts(_payloads(_tables(spark, folder)))
+    return reputation.reputation_verdicts(_tables(spark, folder).payloads).dropDuplicates(["payload_id"])
 
 
 def reputation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Summary sentence per successful reputation lookup."""
-    return reputation.reputation_summaries(_payloads(_tables(spark, folder)))
+    return reputation.reputation_summaries(_tables(spark, folder).payloads).dropDuplicates(["payload_id"])
 
 
 def reputation_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +159,7 @@ def reputation_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def ct_hostnames(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct valid hosts per certificate response."""
-    return certificates.ct_hostnames(_payloads(_tables(spark, folder)))
+    return certificates.ct_hostnames(_tables(spark, folder).payloads).dropDuplicates(["payload_id", "hostname"])
 
 
 def subdomain_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,10 +225,10 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 def run_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per-run, per-source record counts and failures."""
     t = _tables(spark, folder)
-    parsed = router.parse_payloads(t.payloads, t.watchlist_lines)
+    parsed = _parsed_once(t)
     return stats.run_stats(
         stats.payload_outcomes(parsed),
-        _store(t),
+        _store(t, parsed),
         stats.attempted_sources(t.payloads, t.collection_runs),
     )
 
@@ -438,20 +452,23 @@ def eda_report(spark: SparkSession, folder: str) -> DataFrame:
 def domain_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Lookups, verdicts, hosts and first sighting per watched domain."""
     t = _tables(spark, folder)
-    payloads = _payloads(t)
-    lookups = reputation.successful_lookups(payloads)
-    verdicts = lookups.select(
+    keys = t.payloads.select("payload_id", "source_name", "request_key", "status", "fetched_at").dropDuplicates(
+        ["payload_id"]
+    )
+    lookups = reputation.successful_lookups(t.payloads).select(
         "payload_id",
+        "request_key",
         "fetched_at",
-        F.col("request_key").alias("domain"),
         reputation.reputation_verdict(F.col("attrs.last_analysis_stats")).alias("verdict"),
-    )
-    host_records = _records(t, [certificates.NORMALIZER])
+    ).dropDuplicates(["payload_id"])
+    verdicts = lookups.withColumnRenamed("request_key", "domain")
+    parsed = _parsed_once(t)
+    host_records = router.records_from_parsed(parsed).filter(F.col("source_name") == certificates.SOURCE)
     hostnames = host_records.join(
-        payloads.select("payload_id", F.col("request_key").alias("domain")), "payload_id", "inner"
+        keys.select("payload_id", F.col("request_key").alias("domain")), "payload_id", "inner"
     ).select("domain", F.col("external_id").alias("hostname"))
     domains = watched_domains(t.watchlist_lines)
-    return profiles.domain_profile(domains, payloads, lookups, verdicts, hostnames, _store(t))
+    return profiles.domain_profile(domains, keys, lookups, verdicts, hostnames, _store(t, parsed))
 
 
 def new_subdomains(spark: SparkSession, folder: str) -> DataFrame:
@@ -462,8 +479,13 @@ def new_subdomains(spark: SparkSession, folder: str) -> DataFrame:
         .select("payload_id", "request_key")
         .dropDuplicates(["payload_id"])
     )
-    host_records = _records(t, [certificates.NORMALIZER]).select("run_id", "external_id")
-    return profiles.new_subdomains(_store(t), keys, host_records)
+    parsed = _parsed_once(t)
+    host_records = (
+        router.records_from_parsed(parsed)
+        .filter(F.col("source_name") == certificates.SOURCE)
+        .select("run_id", "external_id")
+    )
+    return profiles.new_subdomains(_store(t, parsed), keys, host_records)
 
 
 def duplicate_conflicts(spark: SparkSession, folder: str) -> DataFrame:

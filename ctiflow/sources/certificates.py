@@ -57,9 +57,9 @@ NORMALIZER = common.Normalizer(SOURCE, parse, problem, items, watched=True)
 
 def ct_hostnames(payloads: DataFrame) -> DataFrame:
     """``(payload_id, domain, hostname)``: distinct valid hosts per response."""
-    responses = payloads.filter(
+    responses = common.spread(payloads.filter(
         (F.col("source_name") == SOURCE) & (F.col("status") == 200) & F.col("error").isNull()
-    ).select("payload_id", "request_key", parse(F.col("body"), F.col("request_key")).alias("doc"))
+    )).select("payload_id", "request_key", parse(F.col("body"), F.col("request_key")).alias("doc"))
     return responses.filter(F.col("doc").isNotNull()).select(
         "payload_id",
         F.col("request_key").alias("domain"),

@@ -69,9 +69,9 @@ NORMALIZER = common.Normalizer(SOURCE, parse, problem, items)
 
 def feed_entries(payloads: DataFrame) -> DataFrame:
     """``(payload_id, item_pos, entry)`` for every item of a usable feed."""
-    feeds = payloads.filter(
+    feeds = common.spread(payloads.filter(
         (F.col("source_name") == SOURCE) & (F.col("status") == 200) & F.col("error").isNull()
-    ).select("payload_id", parse(F.col("body"), F.col("request_key")).alias("doc"))
+    )).select("payload_id", parse(F.col("body"), F.col("request_key")).alias("doc"))
     return feeds.filter(problem(F.col("doc")).isNull()).select(
         "payload_id", F.posexplode(entries(F.col("doc"))).alias("item_pos", "entry")
     ).withColumn("item_pos", F.col("item_pos").cast("int"))

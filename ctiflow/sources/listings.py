@@ -95,7 +95,7 @@ NORMALIZER = common.Normalizer(SOURCE, parse, problem, items)
 def listing_entries(payloads: DataFrame, link_pattern: str = DEFAULT_LINK_PATTERN) -> DataFrame:
     """``(payload_id, item_pos, title, url, summary)`` per extracted entry."""
     extract = entry_extractor(link_pattern)
-    pages = payloads.filter((F.col("source_name") == SOURCE) & (F.col("status") == 200))
+    pages = common.spread(payloads.filter((F.col("source_name") == SOURCE) & (F.col("status") == 200)))
     return pages.select("payload_id", F.explode(extract(F.col("body"), F.col("request_key"))).alias("e")).select(
         "payload_id", "e.*"
     )

@@ -87,9 +87,9 @@ def successful_lookups(payloads: DataFrame) -> DataFrame:
 
     Adds ``attrs``, the parsed ``data.attributes``.
     """
-    responses = payloads.filter(
+    responses = common.spread(payloads.filter(
         (F.col("source_name") == SOURCE) & (F.col("status") == 200) & F.col("error").isNull()
-    ).withColumn("_doc", parse(F.col("body"), F.col("request_key")))
+    )).withColumn("_doc", parse(F.col("body"), F.col("request_key")))
     return responses.filter(problem(F.col("_doc")).isNull()).withColumn(
         "attrs", attributes(F.col("_doc"))
     ).drop("_doc", "body")

@@ -75,25 +75,12 @@ def _group_columns(normalizers):
     return _COLUMNS[key]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over all cores when the input has fewer splits.
-
-    Parsing costs milliseconds per body, so a small input stored in a few
-    row groups would otherwise be parsed by a few tasks.  A large input
-    already has more splits than cores and is left alone: no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parse_group(payloads: DataFrame, normalizers) -> DataFrame:
     """Parsed frame (common.PARSED_COLUMNS) for the given normalizers."""
     normalizers = list(normalizers)
     names = [n.source for n in normalizers]
     docs, problem, items = _group_columns(normalizers)
-    routed = spread(payloads.filter(F.col("source_name").isin(*names)))
+    routed = common.spread(payloads.filter(F.col("source_name").isin(*names)))
     staged = routed.select(
         *common.META_COLUMNS,
         (F.col("status") == 200).alias("_ok200"),

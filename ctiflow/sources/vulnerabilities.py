@@ -117,9 +117,9 @@ NORMALIZER = common.Normalizer(SOURCE, parse, problem, items)
 
 def cve_entries(payloads: DataFrame) -> DataFrame:
     """``(payload_id, item_pos, cve)`` for every CVE of a usable page."""
-    pages = payloads.filter(
+    pages = common.spread(payloads.filter(
         (F.col("source_name") == SOURCE) & (F.col("status") == 200) & F.col("error").isNull()
-    ).select("payload_id", parse(F.col("body"), F.col("request_key")).alias("doc"))
+    )).select("payload_id", parse(F.col("body"), F.col("request_key")).alias("doc"))
     return (
         pages.filter(problem(F.col("doc")).isNull())
         .select("payload_id", F.inline(entries(F.col("doc"))))

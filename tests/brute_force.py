@@ -5,7 +5,6 @@ code; only the HTML extractor is shared (there is no second HTML parser)."""
 from __future__ import annotations
 
 import datetime as dt
-import email.utils
 import hashlib
 import json
 import re

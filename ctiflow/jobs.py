@@ -313,26 +313,32 @@ def streaming_volume_by_source_day(spark: SparkSession, folder: str) -> DataFram
 
 
 def observations_tagged(spark: SparkSession, folder: str) -> DataFrame:
+    """One readable row per stored observation, tags joined by ', '."""
     return warehouse.observations_tagged(_store(_tables(spark, folder)))
 
 
 def dim_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Source dimension from the registry."""
     return warehouse.dim_source(_registry(_tables(spark, folder)))
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates present in the store (publish and collection), not a calendar."""
     return warehouse.dim_date(_store(_tables(spark, folder)))
 
 
 def dim_tag(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored tag with its category."""
     return warehouse.dim_tag(_store(_tables(spark, folder)))
 
 
 def fact_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Observation-grain fact with source and date keys and tag count."""
     return warehouse.fact_observations(_store(_tables(spark, folder)))
 
 
 def fact_observation_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag-grain fact for tag trends over time."""
     return warehouse.fact_observation_tags(_store(_tables(spark, folder)))
 
 
@@ -349,26 +355,32 @@ def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def volume_by_source_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations per source and collection day."""
     return trends.volume_by_source_day(_star(_tables(spark, folder)))
 
 
 def severity_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """CVE severity mix by publish month."""
     return trends.severity_by_month(_star(_tables(spark, folder)))
 
 
 def top_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Most frequent keyword-category tags."""
     return trends.top_keywords(_star(_tables(spark, folder)))
 
 
 def source_tagging_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and day: observations and how many carry a tag."""
     return trends.source_tagging_activity(_star(_tables(spark, folder)))
 
 
 def verdict_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Reputation verdicts per collection month, one per domain."""
     return trends.verdict_by_month(_star(_tables(spark, folder)))
 
 
 def keyword_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword tags per publish month."""
     return trends.keyword_by_month(_star(_tables(spark, folder)))
 
 
@@ -392,47 +404,58 @@ def trend_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def observation_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored observation with its source's name and type."""
     t = _tables(spark, folder)
     return reports.observation_details(_store(t), _registry(t))
 
 
 def tag_assignments(spark: SparkSession, folder: str, ids: list[str] | None = None) -> DataFrame:
+    """Tag names per observation, optionally for given content hashes."""
     return tags.tag_assignments(_store(_tables(spark, folder)), ids)
 
 
 def corpus_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of observations and of sources that contributed any."""
     return reports.corpus_totals(_store(_tables(spark, folder)))
 
 
 def source_coverage(spark: SparkSession, folder: str, expected: list[str] | None = None) -> DataFrame:
+    """Observations per expected source, zero-filled, in list order."""
     return reports.source_coverage(_store(_tables(spark, folder)), expected)
 
 
 def severity_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """CVE observations per severity level, zero-filled."""
     return reports.severity_distribution(_store(_tables(spark, folder)))
 
 
 def published_range(spark: SparkSession, folder: str, source: str = "nvd_cve") -> DataFrame:
+    """Earliest and latest parseable publish instant of one source."""
     return reports.published_range(_store(_tables(spark, folder)), source)
 
 
 def cve_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored CVEs by publish instant, undated last."""
     return reports.cve_timeline(_store(_tables(spark, folder)))
 
 
 def theme_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-severity, non-CVE tags with their observation."""
     return reports.theme_mentions(_store(_tables(spark, folder)))
 
 
 def theme_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each theme tag occurs."""
     return reports.theme_frequency(_store(_tables(spark, folder)))
 
 
 def reputation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reputation observations with their tags; untagged kept."""
     return reports.reputation_report(_store(_tables(spark, folder)))
 
 
 def run_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations by exact collection time, one column per source."""
     return reports.run_matrix(_store(_tables(spark, folder)))
 
 

@@ -27,7 +27,7 @@ def register_sources(catalog: DataFrame, existing: DataFrame | None = None) -> D
     unseen = incoming.join(existing.select("name"), "name", "left_anti")
     return existing.select("name", "type", "url", "added_at").unionByName(unseen)
 
-# Reference SQL (DuckDB) for register_sources over the catalog view.
+# DuckDB SQL stating what register_sources returns, over a view of the catalog; used as a test oracle.
 REGISTER_SOURCES_SQL = """
 SELECT name, type, url, added_at
 FROM (

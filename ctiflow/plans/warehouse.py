@@ -43,7 +43,7 @@ def dim_source(registry: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for dim_source over the catalog view.
+# DuckDB SQL stating what dim_source returns, over a view of the catalog; used as a test oracle.
 DIM_SOURCE_SQL = """
 SELECT name AS source_key, name AS source_name, type AS source_type, url AS source_url, added_at
 FROM (

@@ -58,7 +58,7 @@ RECORD_COLUMNS = [
     "collected_at",
 ]
 
-# Extra columns carried through loading but not part of the record contract.
+# Extra columns carried through loading besides the record columns.
 LOAD_COLUMNS = ["fetched_at", "landed_at", "raw_json"]
 
 # Columns of the stored observation table, in order.

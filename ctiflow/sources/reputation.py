@@ -115,7 +115,7 @@ def reputation_summaries(payloads: DataFrame) -> DataFrame:
         reputation_summary(F.col("attrs")).alias("summary"),
     )
 
-# Reference SQL (DuckDB) for reputation_verdict over the payloads view.
+# DuckDB SQL stating what reputation_verdict returns, over a view of the payloads; used as a test oracle.
 REPUTATION_VERDICT_SQL = """
 WITH lookups AS (
     SELECT payload_id, request_key AS domain,

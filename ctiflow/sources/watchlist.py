@@ -29,7 +29,7 @@ def watched_domains(lines: DataFrame) -> DataFrame:
     """The distinct watched domains, for semi-joins against request keys."""
     return watchlist_domains(lines).select("domain").distinct()
 
-# Reference SQL (DuckDB) for watchlist_domains over a view of the raw lines.
+# DuckDB SQL stating what watchlist_domains returns, over a view of the raw lines; used as a test oracle.
 # The class is Python's whitespace: separators (Z) plus the control
 # characters TAB..CR, FS..US and NEL.
 WATCHLIST_DOMAINS_SQL = r"""

@@ -51,16 +51,6 @@ PARSED_COLUMNS = META_COLUMNS + ["problem", "items"]
 NORMALIZED_SOURCES = ["sans_isc", "nvd_cve", "packetstorm", "virustotal", "crtsh_subdomains"]
 
 
-def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per payload_id; re-delivered copies are exact duplicates.
-
-    The shuffle is keyed on payload_id, which is unique per fetch, so it is
-    evenly spread.  Paths that aggregate by content hash do not need it:
-    copies collapse there on their own.
-    """
-    return payloads.dropDuplicates(["payload_id"])
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin the rows over all cores when the input has fewer splits.
 

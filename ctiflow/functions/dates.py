@@ -16,7 +16,7 @@ _MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct",
 
 # RFC 822 zone names and their fixed UTC offsets (no daylight-saving rules).
 _ZONE_OFFSETS = {
-    "GMT": "+00:00", "UT": "+00:00", "UTC": "+00:00", "Z": "+00:00",
+    "GMT": "+00:00", "UT": "+00:00", "Z": "+00:00",
     "EST": "-05:00", "EDT": "-04:00",
     "CST": "-06:00", "CDT": "-05:00",
     "MST": "-07:00", "MDT": "-06:00",

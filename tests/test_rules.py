@@ -40,6 +40,8 @@ def test_feed_timestamps(spark):
         "Sat, 19 Apr 2025 01:36:00 +0530": "2025-04-18T20:06:00+00:00",
         "2025-05-04T23:51:04Z": "2025-05-04T23:51:04+00:00",
         "2025-05-04T23:51:04+02:00": "2025-05-04T21:51:04+00:00",
+        "Wed, 02 Jul 2025 10:00:00 UTC": None,
+        "Wed, 02 Jul 2025 10:00:00 ut": "2025-07-02T10:00:00+00:00",
         "sometime last week": None,
         "Mon, 30 Feb 2024 05:58:05 GMT": None,
         "": None,

@@ -58,8 +58,13 @@ def spread(df: DataFrame) -> DataFrame:
     row groups would otherwise be parsed by a few tasks.  A large input
     already has more splits than cores and is left alone: no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access plan the input as it is.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 

@@ -306,7 +306,7 @@ def streaming_run_stats(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_volume_by_source_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily volume per source maintained by the ingestion stream."""
     layout = _stream(spark, folder, "streaming_volume_by_source_day")
-    return spark.read.parquet(layout.path("volume_by_source_day"))
+    return spark.read.parquet(layout.volume)
 
 
 # --- warehouse and trends ---------------------------------------------------

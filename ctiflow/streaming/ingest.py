@@ -16,7 +16,8 @@ only if no earlier-landed record had their hash.
 
 Every output of micro-batch ``N`` is written to its own ``batch=N`` folder
 with overwrite, and history for batch ``N`` is what batches before ``N``
-wrote.  A micro-batch replayed after a failure therefore rewrites exactly
+wrote.  Run statistics and daily volume are kept as per-batch increments,
+so a trigger costs in proportion to its own data, not to the store.  A micro-batch replayed after a failure therefore rewrites exactly
 what it wrote before: restarts neither lose nor double-load rows.
 """
 
@@ -33,7 +34,7 @@ from ctiflow import schemas
 from ctiflow.functions.dates import utc_date
 from ctiflow.operators.load import StoreLayout, update_registry
 from ctiflow.operators.observations import LANDING_ORDER, first_records
-from ctiflow.operators.stats import attempted_sources, payload_outcomes, run_stats
+from ctiflow.operators.stats import attempted_sources, payload_outcomes
 from ctiflow.session import exists
 from ctiflow.sources.router import errors_from_parsed, parse_payloads, records_from_parsed
 
@@ -53,6 +54,18 @@ class StreamLayout(StoreLayout):
     def seen(self) -> str:
         return self.path("seen_runs")
 
+    @property
+    def stats_deltas(self) -> str:
+        return self.path("run_stats_deltas")
+
+    @property
+    def volume_deltas(self) -> str:
+        return self.path("volume_deltas")
+
+    @property
+    def volume(self) -> str:
+        return self.path("volume_by_source_day")
+
     def staged(self, batch_id: int) -> str:
         return self.path(f"staged/{BATCH}={batch_id}")
 
@@ -107,15 +120,65 @@ def load_micro_batch(
     if stored is not None:
         candidates = candidates.join(stored.select("content_hash"), "content_hash", "left_anti")
     _write_batch(candidates.select(*schemas.OBSERVATION_COLUMNS), layout.observations, batch_id, ["source_name"])
+    _write_deltas(spark, layout, batch_id)
+
+
+def _one_batch(spark: SparkSession, path: str, batch_id: int, schema=None) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{path}/{BATCH}={batch_id}")
+
+
+def _write_deltas(spark: SparkSession, layout: StreamLayout, batch_id: int) -> None:
+    """Per-batch increments of the run statistics and the daily volume.
+
+    Computed from what this batch added to the ledger and the store only,
+    so a trigger costs in proportion to its own size; the tables are sums
+    over the increments.
+    """
+    ledger = _one_batch(spark, layout.ledger, batch_id)
+    added = _one_batch(spark, layout.observations, batch_id, schemas.OBSERVATIONS)
+    failure_key = F.when(F.col("problem").isNotNull(), F.struct("fetched_at", "payload_id"))
+    fetched = ledger.groupBy("run_id", F.col("source_name").alias("source")).agg(
+        F.sum("records").cast("bigint").alias("fetched"),
+        F.count_if(F.col("problem").isNotNull()).alias("failed_payloads"),
+        F.min(failure_key).alias("error_key"),
+        F.min_by("problem", failure_key).alias("error"),
+    )
+    new = added.groupBy("run_id", F.col("source_name").alias("source")).agg(F.count(F.lit(1)).alias("new"))
+    delta = fetched.join(new, ["run_id", "source"], "full")
+    _write_batch(delta, layout.stats_deltas, batch_id)
+    _write_batch(volume_by_source_day(added), layout.volume_deltas, batch_id)
 
 
 def stream_run_stats(spark: SparkSession, layout: StreamLayout, collection_runs: DataFrame | None) -> DataFrame:
-    """Run statistics from the ledger and store a stream maintains."""
-    seen = spark.read.parquet(layout.seen).select("run_id", "source_name", F.lit(None).cast("long").alias("payload_id"))
-    return run_stats(
-        spark.read.parquet(layout.ledger),
-        read_stream_store(spark, layout),
-        attempted_sources(seen, collection_runs),
+    """Run statistics as sums of the per-batch increments."""
+    seen = spark.read.parquet(layout.seen).select("run_id", "source_name")
+    attempted = attempted_sources(seen, collection_runs)
+    totals = spark.read.parquet(layout.stats_deltas).groupBy("run_id", "source").agg(
+        F.sum("fetched").cast("bigint").alias("fetched"),
+        F.sum("new").cast("bigint").alias("new"),
+        F.sum("failed_payloads").cast("bigint").alias("failed_payloads"),
+        F.min_by("error", "error_key").alias("error"),
+    )
+    zero = F.lit(0).cast("bigint")
+    joined = attempted.join(totals, ["run_id", "source"], "left")
+    fetched = F.coalesce("fetched", zero)
+    new = F.coalesce("new", zero)
+    return joined.select(
+        "run_id",
+        "source",
+        fetched.alias("fetched"),
+        new.alias("new"),
+        (fetched - new).alias("duplicates"),
+        F.coalesce("failed_payloads", zero).alias("failed_payloads"),
+        "error",
+    ).select(*schemas.RUN_STATS_COLUMNS)
+
+
+def stream_volume(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """Daily volume per source as sums of the per-batch increments."""
+    return spark.read.parquet(layout.volume_deltas).groupBy("source_name", "collected_date_key").agg(
+        F.sum("observations").cast("bigint").alias("observations")
     )
 
 
@@ -154,7 +217,7 @@ def start_ingest(
         load_micro_batch(spark, batch, batch_id, watchlist_lines, layout)
         stats = stream_run_stats(spark, layout, collection_runs)
         _replace(spark, stats, layout.run_stats, batch_id)
-        _replace(spark, volume_by_source_day(read_stream_store(spark, layout)), layout.path("volume_by_source_day"), batch_id)
+        _replace(spark, stream_volume(spark, layout), layout.volume, batch_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", layout.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="6 hours")

@@ -145,3 +145,41 @@ def english_descriptions(payloads: DataFrame) -> DataFrame:
         F.col("cve.id").alias("cve_id"),
         english_description(F.col("cve.descriptions")).alias("summary"),
     )
+
+
+# DuckDB SQL over a view of the payloads: every CVE element of a usable page
+# with its position, the chosen CVSS element and the English descriptions.
+_CVE_ELEMENTS_SQL = """
+WITH pages AS (
+    SELECT payload_id, json_extract(body, '$.vulnerabilities[*]') AS vs
+    FROM (SELECT DISTINCT * FROM payloads)
+    WHERE source_name = 'nvd_cve' AND status = 200 AND error IS NULL
+      AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+),
+items AS (
+    SELECT payload_id, unnest(vs) AS v, unnest(range(0, len(vs))) AS item_pos FROM pages
+),
+cves AS (
+    SELECT payload_id, CAST(item_pos AS INTEGER) AS item_pos, v->>'$.cve.id' AS cve_id,
+           CASE WHEN json_array_length(v, '$.cve.metrics.cvssMetricV31') > 0 THEN v->'$.cve.metrics.cvssMetricV31[0]'
+                WHEN json_array_length(v, '$.cve.metrics.cvssMetricV30') > 0 THEN v->'$.cve.metrics.cvssMetricV30[0]'
+                WHEN json_array_length(v, '$.cve.metrics.cvssMetricV2') > 0 THEN v->'$.cve.metrics.cvssMetricV2[0]'
+           END AS m,
+           list_filter(json_extract(v, '$.cve.descriptions[*]'), lambda d: d->>'$.lang' = 'en') AS en
+    FROM items
+    WHERE coalesce(v->>'$.cve.id', '') <> ''
+)
+"""
+
+# DuckDB SQL stating what cve_severity returns; used as a test oracle.
+CVE_SEVERITY_SQL = _CVE_ELEMENTS_SQL + """
+SELECT payload_id, item_pos, cve_id,
+       lower(coalesce(nullif(m->>'$.cvssData.baseSeverity', ''), nullif(m->>'$.baseSeverity', ''))) AS severity
+FROM cves
+"""
+
+# DuckDB SQL stating what english_description returns; used as a test oracle.
+ENGLISH_DESCRIPTION_SQL = _CVE_ELEMENTS_SQL + """
+SELECT payload_id, item_pos, cve_id, coalesce(en[1]->>'$.value', '') AS summary
+FROM cves
+"""

@@ -65,3 +65,33 @@ def ct_hostnames(payloads: DataFrame) -> DataFrame:
         F.col("request_key").alias("domain"),
         F.explode("doc.hosts").alias("hostname"),
     )
+
+
+# DuckDB SQL stating what ct_hostnames returns, over a view of the payloads;
+# used as a test oracle.  The strip class is Python's whitespace.
+CT_HOSTNAMES_SQL = r"""WITH responses AS (
+    SELECT payload_id, request_key AS domain, json_extract_string(body, '$[*].name_value') AS names
+    FROM (SELECT DISTINCT * FROM payloads)
+    WHERE source_name = 'crtsh_subdomains' AND status = 200 AND error IS NULL
+      AND json_valid(body) AND json_type(body::JSON) = 'ARRAY'
+),
+name_lists AS (
+    SELECT payload_id, domain, unnest(names) AS name_value FROM responses
+),
+parts AS (
+    SELECT payload_id, domain, unnest(string_split(name_value, chr(10))) AS part FROM name_lists
+),
+cleaned AS (
+    SELECT payload_id, domain,
+           regexp_replace(lower(regexp_replace(part,
+               '^[\pZ\t\n\x0b\x0c\r\x{1c}-\x{1f}\x{85}]+|[\pZ\t\n\x0b\x0c\r\x{1c}-\x{1f}\x{85}]+$', '', 'g')),
+               '^[*.]+', '') AS hostname
+    FROM parts
+)
+SELECT DISTINCT payload_id, domain, hostname
+FROM cleaned
+WHERE (hostname = domain OR ends_with(hostname, '.' || domain))
+  AND len(string_split(hostname, '.')) >= 2
+  AND list_bool_and(list_transform(string_split(hostname, '.'),
+        lambda l: regexp_full_match(l, '[a-z0-9-]+') AND NOT starts_with(l, '-') AND NOT ends_with(l, '-')))
+"""

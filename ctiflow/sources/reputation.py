@@ -131,3 +131,28 @@ SELECT payload_id, domain, malicious, suspicious,
        CASE WHEN malicious > 0 THEN 'malicious' WHEN suspicious > 0 THEN 'suspicious' ELSE 'harmless' END AS verdict
 FROM lookups
 """
+
+# DuckDB SQL stating what reputation_summary returns, over a view of the
+# payloads; used as a test oracle.
+REPUTATION_SUMMARY_SQL = """WITH lookups AS (
+    SELECT payload_id, request_key AS domain, json_extract(body, '$.data.attributes') AS a
+    FROM (SELECT DISTINCT * FROM payloads)
+    WHERE source_name = 'virustotal' AND status = 200 AND error IS NULL
+      AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+),
+parts AS (
+    SELECT payload_id, domain,
+           coalesce(try_cast(a->>'$.reputation' AS BIGINT), 0) AS score,
+           coalesce(try_cast(a->>'$.last_analysis_stats.malicious' AS BIGINT), 0) AS malicious,
+           coalesce(try_cast(a->>'$.last_analysis_stats.suspicious' AS BIGINT), 0) AS suspicious,
+           coalesce(try_cast(a->>'$.last_analysis_stats.harmless' AS BIGINT), 0) AS harmless,
+           map_values(CAST(a->'$.categories' AS MAP(VARCHAR, VARCHAR))) AS categories
+    FROM lookups
+)
+SELECT payload_id, domain,
+       printf('VT reputation score: %d. Detections -- malicious: %d, suspicious: %d, harmless: %d.',
+              score, malicious, suspicious, harmless)
+       || CASE WHEN coalesce(len(categories), 0) > 0
+               THEN ' Categories: ' || array_to_string(categories, ', ') || '.' ELSE '' END AS summary
+FROM parts
+"""

@@ -300,13 +300,13 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_run_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Run statistics maintained by the ingestion stream."""
     layout = _stream(spark, folder, "streaming_run_stats")
-    return spark.read.parquet(layout.run_stats)
+    return ingest.read_latest(spark, layout.run_stats)
 
 
 def streaming_volume_by_source_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily volume per source maintained by the ingestion stream."""
     layout = _stream(spark, folder, "streaming_volume_by_source_day")
-    return spark.read.parquet(layout.volume)
+    return ingest.read_latest(spark, layout.volume)
 
 
 # --- warehouse and trends ---------------------------------------------------

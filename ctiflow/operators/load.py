@@ -8,7 +8,7 @@ Layout of a job folder (all Parquet):
     payload_errors/  quarantined failed payloads, one row per payload
     ledger/          one row per loaded payload with its record count
     observations/    the store, partitioned by source_name, append-only
-    run_stats/       per-run statistics, recomputed from ledger and store
+    run_stats/       per-run statistics, one appended version per job (as_of)
 
 Every step is idempotent: payloads already in the ledger and hashes
 already in the store are skipped, so re-running a batch appends nothing.
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from ctiflow.operators.observations import FETCH_ORDER, first_records
 from ctiflow.operators.registry import register_sources
 from ctiflow.operators.stats import attempted_sources, payload_outcomes, run_stats
-from ctiflow.schemas import OBSERVATION_COLUMNS, OBSERVATIONS
+from ctiflow.schemas import OBSERVATION_COLUMNS, OBSERVATIONS, RUN_STATS_COLUMNS
 from ctiflow.session import checkpoint_root, exists
 from ctiflow.sources.router import errors_from_parsed, parse_payloads, records_from_parsed
 
@@ -68,6 +69,15 @@ class LoadResult:
     appended: int
 
 
+def read_run_stats(spark: SparkSession, layout: StoreLayout) -> DataFrame | None:
+    """The latest version of the run statistics, or None before any run."""
+    if not exists(spark, layout.run_stats):
+        return None
+    versions = spark.read.parquet(layout.run_stats)
+    latest = versions.agg(F.max("as_of").alias("as_of"))
+    return versions.join(latest, "as_of", "left_semi").select(*RUN_STATS_COLUMNS)
+
+
 def read_observations(spark: SparkSession, layout: StoreLayout) -> DataFrame:
     """The stored observations, in the column order of the store."""
     return spark.read.schema(OBSERVATIONS).parquet(layout.observations).select(*OBSERVATION_COLUMNS)
@@ -163,13 +173,16 @@ def collection_run(
         attempted_sources(payloads, collection_runs),
         failed_pairs,
     )
-    previous = _read_if_exists(spark, layout.run_stats)
+    # Statistics are versioned, never replaced: each job appends its full
+    # table under a new ``as_of`` and readers take the latest version.
+    previous = read_run_stats(spark, layout)
     if previous is not None:
         # Runs from earlier batches keep their rows; this batch's are recomputed.
         stats = stats.unionByName(previous.join(stats.select("run_id", "source"), ["run_id", "source"], "left_anti"))
-    stats_path = layout.path(f"run_stats-{uuid.uuid4().hex[:12]}")
-    stats.write.parquet(stats_path)
-    spark.read.parquet(stats_path).write.mode("overwrite").parquet(layout.run_stats)
+    staged = layout.path(f"run_stats_staged-{uuid.uuid4().hex[:12]}")
+    stats.write.parquet(staged)
+    version = F.lit(f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+    spark.read.parquet(staged).withColumn("as_of", version).write.mode("append").parquet(layout.run_stats)
     return LoadResult(layout, appended)
 
 

@@ -156,7 +156,10 @@ def star_schema(observations: DataFrame, registry: DataFrame) -> StarSchema:
 
 
 def warehouse_build(spark: SparkSession, observations: DataFrame, registry: DataFrame, folder: str) -> StarSchema:
-    """Materialize the star schema as Parquet tables under ``folder``.
+    """Materialize the star schema as Parquet tables under a new ``folder``.
+
+    Existing tables are never replaced: writing into a folder that already
+    holds them fails.
 
     The facts are derived in one pass each from the store; the small
     dimensions are written beside them.  Returns the schema read back from
@@ -164,7 +167,7 @@ def warehouse_build(spark: SparkSession, observations: DataFrame, registry: Data
     """
     built = star_schema(observations, registry)
     for name, df in built.tables().items():
-        df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")
+        df.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/{name}")
     read = {name: spark.read.parquet(f"{folder.rstrip('/')}/{name}") for name in built.tables()}
     return StarSchema(
         read["dim_source"],

@@ -5,24 +5,27 @@ by ``foreachBatch``:
 
 1. parse the batch once and stage it;
 2. drop payloads already in the ledger (re-delivered copies, replays);
-3. append the batch's new payloads to the ledger and its failures to the
+3. add the batch's new payloads to the ledger and its failures to the
    quarantine;
-4. append the first record (in landing order) of every hash the store has
-   not seen.
+4. add the first record (in landing order) of every hash the store has
+   not seen;
+5. add per-batch increments of the run statistics and the daily volume;
+6. commit: append one marker row naming the batch and this attempt.
 
 De-duplication state is the store itself, so it never expires and needs no
 watermark: a late-landing payload is loaded normally and its items are new
 only if no earlier-landed record had their hash.
 
-Every output of micro-batch ``N`` is written to its own ``batch=N`` folder
-with overwrite, and history for batch ``N`` is what batches before ``N``
-wrote.  Run statistics and daily volume are kept as per-batch increments,
-so a trigger costs in proportion to its own data, not to the store.  A micro-batch replayed after a failure therefore rewrites exactly
-what it wrote before: restarts neither lose nor double-load rows.
+Nothing is overwritten or removed.  Every attempt at micro-batch ``N``
+writes into its own fresh ``batch=N/attempt=<id>`` folders, and readers use
+exactly one committed attempt per batch.  History for batch ``N`` is what
+committed batches before ``N`` wrote, so a replay after a failure computes
+the same rows again: restarts neither lose nor double-load anything.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +42,11 @@ from ctiflow.session import exists
 from ctiflow.sources.router import errors_from_parsed, parse_payloads, records_from_parsed
 
 BATCH = "batch"
-STREAM_OBSERVATIONS = T.StructType(schemas.OBSERVATIONS.fields + [T.StructField(BATCH, T.LongType())])
+ATTEMPT = "attempt"
+STORE_SCHEMA = T.StructType(
+    schemas.OBSERVATIONS.fields
+    + [T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())]
+)
 
 
 @dataclass(frozen=True)
@@ -50,10 +57,18 @@ class StreamLayout(StoreLayout):
     def checkpoint(self) -> str:
         return self.path("_checkpoint")
 
+    @property
+    def commits(self) -> str:
+        return self.path("commits")
+
     @property
     def seen(self) -> str:
         return self.path("seen_runs")
 
+    @property
+    def staged(self) -> str:
+        return self.path("staged")
+
     @property
     def stats_deltas(self) -> str:
         return self.path("run_stats_deltas")
@@ -66,33 +81,45 @@ class StreamLayout(StoreLayout):
     def volume(self) -> str:
         return self.path("volume_by_source_day")
 
-    def staged(self, batch_id: int) -> str:
-        return self.path(f"staged/{BATCH}={batch_id}")
+
+def _folder(path: str, batch_id: int, attempt: str) -> str:
+    return f"{path}/{BATCH}={batch_id}/{ATTEMPT}={attempt}"
+
+
+def _write(df: DataFrame, path: str, batch_id: int, attempt: str, partition_by: list[str] | None = None) -> None:
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(_folder(path, batch_id, attempt))
+
+
+def committed(spark: SparkSession, layout: StreamLayout) -> DataFrame | None:
+    """``(batch, attempt)``: the one committed attempt used for each batch."""
+    if not exists(spark, layout.commits):
+        return None
+    marks = spark.read.parquet(layout.commits)
+    return marks.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
 
 
-def _history(spark: SparkSession, path: str, batch_id: int, schema=None) -> DataFrame | None:
-    """What batches before ``batch_id`` wrote to a batch-partitioned table."""
-    if not exists(spark, path):
+def _read(spark: SparkSession, path: str, chosen: DataFrame | None, schema=None) -> DataFrame | None:
+    """Rows of a batch/attempt-partitioned table from the chosen attempts."""
+    if chosen is None or not exists(spark, path):
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.option("basePath", path).parquet(path).filter(F.col(BATCH) < batch_id)
+    rows = reader.option("basePath", path).parquet(path)
+    return rows.join(chosen, [BATCH, ATTEMPT], "left_semi")
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path}/{BATCH}={batch_id}")
+def _before(chosen: DataFrame | None, batch_id: int) -> DataFrame | None:
+    return None if chosen is None else chosen.filter(F.col(BATCH) < batch_id)
 
 
-def read_stream_store(spark: SparkSession, layout: StoreLayout) -> DataFrame:
+def read_stream_store(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """The store a stream maintains, as stored observations."""
-    return (
-        spark.read.schema(STREAM_OBSERVATIONS)
-        .option("basePath", layout.observations)
-        .parquet(layout.observations)
-        .select(*schemas.OBSERVATION_COLUMNS)
-    )
+    rows = _read(spark, layout.observations, committed(spark, layout), STORE_SCHEMA)
+    if rows is None:
+        return spark.createDataFrame([], schemas.OBSERVATIONS).select(*schemas.OBSERVATION_COLUMNS)
+    return rows.select(*schemas.OBSERVATION_COLUMNS)
 
 
 def load_micro_batch(
@@ -101,42 +128,43 @@ def load_micro_batch(
     batch_id: int,
     watchlist_lines: DataFrame,
     layout: StreamLayout,
-) -> None:
-    """Load one micro-batch of payload rows; safe to replay."""
-    parse_payloads(batch, watchlist_lines).write.mode("overwrite").parquet(layout.staged(batch_id))
-    parsed = spark.read.parquet(layout.staged(batch_id))
+) -> str:
+    """Load one micro-batch of payload rows; safe to replay.  Returns the
+    attempt id, committed once every output is written."""
+    attempt = "a" + uuid.uuid4().hex
+    history = _before(committed(spark, layout), batch_id)
 
-    seen = batch.select("run_id", "source_name").distinct()
-    _write_batch(seen, layout.seen, batch_id)
+    _write(parse_payloads(batch, watchlist_lines), layout.staged, batch_id, attempt)
+    parsed = spark.read.parquet(_folder(layout.staged, batch_id, attempt))
+    _write(batch.select("run_id", "source_name").distinct(), layout.seen, batch_id, attempt)
 
-    ledger = _history(spark, layout.ledger, batch_id)
+    ledger = _read(spark, layout.ledger, history)
     if ledger is not None:
         parsed = parsed.join(ledger.select("payload_id"), "payload_id", "left_anti")
-    _write_batch(payload_outcomes(parsed), layout.ledger, batch_id)
-    _write_batch(errors_from_parsed(parsed).dropDuplicates(["payload_id"]), layout.payload_errors, batch_id)
+    _write(payload_outcomes(parsed), layout.ledger, batch_id, attempt)
+    _write(errors_from_parsed(parsed).dropDuplicates(["payload_id"]), layout.payload_errors, batch_id, attempt)
 
     candidates = first_records(records_from_parsed(parsed), LANDING_ORDER)
-    stored = _history(spark, layout.observations, batch_id, STREAM_OBSERVATIONS)
+    stored = _read(spark, layout.observations, history, STORE_SCHEMA)
     if stored is not None:
         candidates = candidates.join(stored.select("content_hash"), "content_hash", "left_anti")
-    _write_batch(candidates.select(*schemas.OBSERVATION_COLUMNS), layout.observations, batch_id, ["source_name"])
-    _write_deltas(spark, layout, batch_id)
+    _write(candidates.select(*schemas.OBSERVATION_COLUMNS), layout.observations, batch_id, attempt, ["source_name"])
+    _write_deltas(spark, layout, batch_id, attempt)
 
-
-def _one_batch(spark: SparkSession, path: str, batch_id: int, schema=None) -> DataFrame:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{path}/{BATCH}={batch_id}")
+    mark = spark.createDataFrame([(batch_id, attempt)], f"{BATCH} long, {ATTEMPT} string")
+    mark.write.mode("append").parquet(layout.commits)
+    return attempt
 
 
-def _write_deltas(spark: SparkSession, layout: StreamLayout, batch_id: int) -> None:
+def _write_deltas(spark: SparkSession, layout: StreamLayout, batch_id: int, attempt: str) -> None:
     """Per-batch increments of the run statistics and the daily volume.
 
-    Computed from what this batch added to the ledger and the store only,
+    Computed from what this attempt added to the ledger and the store only,
     so a trigger costs in proportion to its own size; the tables are sums
     over the increments.
     """
-    ledger = _one_batch(spark, layout.ledger, batch_id)
-    added = _one_batch(spark, layout.observations, batch_id, schemas.OBSERVATIONS)
+    ledger = spark.read.parquet(_folder(layout.ledger, batch_id, attempt))
+    added = spark.read.schema(schemas.OBSERVATIONS).parquet(_folder(layout.observations, batch_id, attempt))
     failure_key = F.when(F.col("problem").isNotNull(), F.struct("fetched_at", "payload_id"))
     fetched = ledger.groupBy("run_id", F.col("source_name").alias("source")).agg(
         F.sum("records").cast("bigint").alias("fetched"),
@@ -145,16 +173,16 @@ def _write_deltas(spark: SparkSession, layout: StreamLayout, batch_id: int) -> N
         F.min_by("problem", failure_key).alias("error"),
     )
     new = added.groupBy("run_id", F.col("source_name").alias("source")).agg(F.count(F.lit(1)).alias("new"))
-    delta = fetched.join(new, ["run_id", "source"], "full")
-    _write_batch(delta, layout.stats_deltas, batch_id)
-    _write_batch(volume_by_source_day(added), layout.volume_deltas, batch_id)
+    _write(fetched.join(new, ["run_id", "source"], "full"), layout.stats_deltas, batch_id, attempt)
+    _write(volume_by_source_day(added), layout.volume_deltas, batch_id, attempt)
 
 
 def stream_run_stats(spark: SparkSession, layout: StreamLayout, collection_runs: DataFrame | None) -> DataFrame:
-    """Run statistics as sums of the per-batch increments."""
-    seen = spark.read.parquet(layout.seen).select("run_id", "source_name")
+    """Run statistics as sums of the committed per-batch increments."""
+    chosen = committed(spark, layout)
+    seen = _read(spark, layout.seen, chosen).select("run_id", "source_name")
     attempted = attempted_sources(seen, collection_runs)
-    totals = spark.read.parquet(layout.stats_deltas).groupBy("run_id", "source").agg(
+    totals = _read(spark, layout.stats_deltas, chosen).groupBy("run_id", "source").agg(
         F.sum("fetched").cast("bigint").alias("fetched"),
         F.sum("new").cast("bigint").alias("new"),
         F.sum("failed_payloads").cast("bigint").alias("failed_payloads"),
@@ -176,8 +204,9 @@ def stream_run_stats(spark: SparkSession, layout: StreamLayout, collection_runs:
 
 
 def stream_volume(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    """Daily volume per source as sums of the per-batch increments."""
-    return spark.read.parquet(layout.volume_deltas).groupBy("source_name", "collected_date_key").agg(
+    """Daily volume per source as sums of the committed increments."""
+    deltas = _read(spark, layout.volume_deltas, committed(spark, layout))
+    return deltas.groupBy("source_name", "collected_date_key").agg(
         F.sum("observations").cast("bigint").alias("observations")
     )
 
@@ -189,6 +218,19 @@ def volume_by_source_day(observations: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("observations"))
 
 
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table written by :func:`_publish`."""
+    versions = spark.read.parquet(path)
+    latest = versions.agg(F.max("as_of").alias("as_of"))
+    return versions.join(latest, "as_of", "left_semi").drop("as_of")
+
+
+def _publish(df: DataFrame, path: str, batch_id: int, attempt: str) -> None:
+    """Append a new version of a small derived table, tagged as of a batch."""
+    version = F.lit(f"{batch_id:020d}-{attempt}")
+    df.withColumn("as_of", version).write.mode("append").parquet(path)
+
+
 def start_ingest(
     spark: SparkSession,
     landing_dir: str,
@@ -203,7 +245,7 @@ def start_ingest(
     """Start the ingestion stream over Parquet payload files in ``landing_dir``.
 
     Files are taken oldest first.  After each micro-batch the run
-    statistics and the daily volume are rewritten as tables.
+    statistics and the daily volume are published as new table versions.
     """
     update_registry(spark, source_catalog, layout)
     reader = spark.readStream.schema(schemas.PAYLOADS)
@@ -214,23 +256,15 @@ def start_ingest(
     stream = reader.parquet(landing_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        load_micro_batch(spark, batch, batch_id, watchlist_lines, layout)
-        stats = stream_run_stats(spark, layout, collection_runs)
-        _replace(spark, stats, layout.run_stats, batch_id)
-        _replace(spark, stream_volume(spark, layout), layout.volume, batch_id)
+        attempt = load_micro_batch(spark, batch, batch_id, watchlist_lines, layout)
+        _publish(stream_run_stats(spark, layout, collection_runs), layout.run_stats, batch_id, attempt)
+        _publish(stream_volume(spark, layout), layout.volume, batch_id, attempt)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", layout.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="6 hours")
     return writer.start()
 
 
-def _replace(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a small derived table as of ``batch_id`` and point ``path`` at it."""
-    staged = f"{path}_v/{BATCH}={batch_id}"
-    df.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(path)
-
-
 def run_ingest(spark: SparkSession, *args, timeout: float | None = None, **kwargs) -> StreamingQuery:
     """Start the stream and wait until everything available is loaded."""
     query = start_ingest(spark, *args, **kwargs)

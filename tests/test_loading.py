@@ -28,7 +28,7 @@ def test_rerun_appends_nothing(spark, data_dir, scratch_dir):
     store = load.read_observations(spark, layout)
     assert store.count() == first.appended
     assert store.groupBy("content_hash").count().filter("count > 1").count() == 0
-    stats = spark.read.parquet(layout.run_stats)
+    stats = load.read_run_stats(spark, layout)
     assert stats.agg(F.sum("new")).first()[0] == first.appended
 
 
@@ -75,7 +75,7 @@ def test_stream_with_restart_equals_batch(spark, data_dir, scratch_dir):
         router.records_from_parsed(router.parse_payloads(t.payloads, t.watchlist_lines)), LANDING_ORDER
     ).select(*OBSERVATION_COLUMNS)
     assert _rows(streamed) == _rows(batch)
-    stats = spark.read.parquet(layout.run_stats)
+    stats = ingest.read_latest(spark, layout.run_stats)
     assert stats.agg(F.sum("new")).first()[0] == batch.count()
     assert stats.filter(F.col("fetched") != F.col("new") + F.col("duplicates")).count() == 0
 
@@ -90,5 +90,30 @@ def test_rerun_repairs_a_job_lost_after_appending(spark, data_dir, scratch_dir):
     load.load_observations(spark, records.filter(F.col("source_name") == "nvd_cve"), broken)
     load.collection_run(spark, t.payloads, t.watchlist_lines, t.collection_runs, t.source_catalog, broken)
     assert _rows(load.read_observations(spark, broken)) == _rows(load.read_observations(spark, whole))
-    new_total = spark.read.parquet(broken.run_stats).agg(F.sum("new")).first()[0]
+    new_total = load.read_run_stats(spark, broken).agg(F.sum("new")).first()[0]
     assert new_total == load.read_observations(spark, whole).count()
+
+
+def test_stream_ignores_an_uncommitted_attempt(spark, data_dir, scratch_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    t = Tables(spark, folder)
+    layout = ingest.StreamLayout(os.path.join(scratch_dir, "stream"))
+    # Leftovers of a made-up attempt at batch 0 that failed before committing.
+    junk = spark.createDataFrame(
+        [("0" * 64, "x", None, None, None, None, [], None, None, 1, 1, 0, "nvd_cve")],
+        schemas_observations(),
+    )
+    junk.write.partitionBy("source_name").parquet(f"{layout.observations}/batch=0/attempt=a0")
+    ingest.run_ingest(spark, folder, t.watchlist_lines, t.source_catalog, layout,
+                      collection_runs=t.collection_runs, file_filter="payloads.parquet")
+    streamed = ingest.read_stream_store(spark, layout)
+    batch = first_records(
+        router.records_from_parsed(router.parse_payloads(t.payloads, t.watchlist_lines)), LANDING_ORDER
+    ).select(*OBSERVATION_COLUMNS)
+    assert _rows(streamed) == _rows(batch)
+
+
+def schemas_observations():
+    from ctiflow.schemas import OBSERVATIONS
+
+    return OBSERVATIONS

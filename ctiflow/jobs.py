@@ -544,3 +544,8 @@ def cve_rescoring(spark: SparkSession, folder: str) -> DataFrame:
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Newest publish time against newest collection time per source."""
     return profiles.source_freshness(_store(_tables(spark, folder)))
+
+
+def feed_item_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of feed items that were edited between fetches."""
+    return profiles.feed_item_edits(_records(_tables(spark, folder), [feeds.NORMALIZER]))

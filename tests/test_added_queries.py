@@ -58,3 +58,20 @@ def test_source_freshness(spark, data_dir):
             assert r["staleness_hours"] is None
         else:
             assert abs(r["staleness_hours"] - (coll - pub) / dt.timedelta(hours=1)) < 1e-6
+
+
+def test_feed_item_edits(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    items = {}
+    for r in sorted((r for r in _python(folder) if r["source_name"] == "sans_isc"),
+                    key=lambda r: (r["fetched_at"], r["payload_id"], r["item_pos"])):
+        versions = items.setdefault(bf.content_hash(r), {})
+        v = versions.setdefault((r["external_id"], r["title"], r["summary"]), [0, r["collected_at"]])
+        v[0] += 1
+    expected = set()
+    for h, versions in items.items():
+        if len(versions) > 1:
+            for i, ((ext, title, summary), (n, first)) in enumerate(versions.items()):
+                expected.add((h, ext, i, title, summary, first, n))
+    got = {tuple(r) for r in jobs.feed_item_edits(spark, folder).collect()}
+    assert expected and got == expected

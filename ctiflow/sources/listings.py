@@ -66,10 +66,8 @@ def parse(body: Column, request_key: Column) -> Column:
 
 def problem(doc: Column) -> Column:
     """A page with no matching entry is a failure, not an empty result."""
-    return F.when(
-        F.coalesce(F.size(doc.getField("entries")), F.lit(0)) == 0,
-        F.lit("listing page without file entries"),
-    )
+    has_entries = F.coalesce(F.size(doc.getField("entries")) > 0, F.lit(False))
+    return F.when(~has_entries, F.lit("listing page without file entries"))
 
 
 def items(doc: Column, request_key: Column) -> Column:

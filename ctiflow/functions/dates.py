@@ -65,32 +65,45 @@ def _offset_zone(offset: Column) -> Column:
     return F.concat(F.substring(digits, 1, 3), F.lit(":"), F.substring(digits, 4, 2))
 
 
-def _rfc822_instant(text: Column) -> Column:
-    t = F.regexp_replace(text, r"\s+", " ")
-    day = _int(_group(t, _RFC822, 1))
-    month_name = F.lower(_group(t, _RFC822, 2))
-    month = F.array_position(F.array(*[F.lit(m) for m in _MONTHS]), month_name).cast("int")
-    year_text = _group(t, _RFC822, 3)
+# Separator for the capture groups of one match; never part of a date.
+_SEP = "\u0001"
+
+
+def _groups(text: Column, pattern: str, count: int, build) -> Column:
+    """``build(groups)`` from one anchored match of ``pattern``, else NULL.
+
+    The match runs once: ``regexp_replace`` rewrites a matching text to its
+    groups joined by a separator, which is split and bound to a lambda
+    variable, so each field is read without matching again.  A text that
+    does not match comes back unchanged and splits into a single part.
+    """
+    replaced = F.regexp_replace(text, pattern, _SEP.join(f"${i}" for i in range(1, count + 1)))
+    parts = F.split(replaced, _SEP, -1)
+    built = F.transform(
+        F.array(parts),
+        lambda p: F.when(F.size(p) == count, build([F.get(p, i) for i in range(count)])),
+    )
+    return F.get(built, 0)
+
+
+def _rfc822_fields(g) -> Column:
+    day, month_name, year_text, hour, minute, seconds, zone_text = g
+    month = F.array_position(F.array(*[F.lit(m) for m in _MONTHS]), F.lower(month_name)).cast("int")
     year = F.when(F.length(year_text) == 2, F.lit(2000) + _int(year_text)).otherwise(_int(year_text))
-    hour = _int(_group(t, _RFC822, 4))
-    minute = _int(_group(t, _RFC822, 5))
-    second = _seconds(_group(t, _RFC822, 6))
-    zone_text = _group(t, _RFC822, 7)
     zone_map = F.create_map(*[x for k, v in _ZONE_OFFSETS.items() for x in (F.lit(k), F.lit(v))])
     zone = F.when(F.substring(zone_text, 1, 1).isin("+", "-"), _offset_zone(zone_text)).otherwise(
         F.try_element_at(zone_map, F.upper(zone_text))
     )
-    ok = t.rlike(_RFC822) & (month > 0) & zone.isNotNull()
-    return F.when(ok, F.try_make_timestamp(year, month, day, hour, minute, second, zone))
+    return F.when(
+        (month > 0) & zone.isNotNull(),
+        F.try_make_timestamp(year, month, _int(day), _int(hour), _int(minute), _seconds(seconds), zone),
+    )
 
 
-def _iso_zoned_instant(text: Column) -> Column:
-    y, mo, d = (_int(_group(text, _ISO_ZONED, i)) for i in (1, 2, 3))
-    h, mi = (_int(_group(text, _ISO_ZONED, i)) for i in (4, 5))
-    sec = _seconds(_group(text, _ISO_ZONED, 6), _group(text, _ISO_ZONED, 7))
-    zone_text = _group(text, _ISO_ZONED, 8)
+def _iso_zoned_fields(g) -> Column:
+    y, mo, d, h, mi, sec, frac, zone_text = g
     zone = F.when(F.upper(zone_text) == "Z", F.lit("+00:00")).otherwise(_offset_zone(zone_text))
-    return F.when(text.rlike(_ISO_ZONED), F.try_make_timestamp(y, mo, d, h, mi, sec, zone))
+    return F.try_make_timestamp(_int(y), _int(mo), _int(d), _int(h), _int(mi), _seconds(sec, frac), zone)
 
 
 def feed_instant(pub_date: Column) -> Column:
@@ -100,8 +113,8 @@ def feed_instant(pub_date: Column) -> Column:
     names, two-digit years (20yy) and missing seconds; and ISO 8601
     date-times with Z or an offset.
     """
-    text = F.regexp_replace(pub_date, r"^\s+|\s+$", "")
-    return F.coalesce(_rfc822_instant(text), _iso_zoned_instant(text))
+    text = F.btrim(pub_date, F.lit(" \t\n\x0b\x0c\r"))
+    return F.coalesce(_groups(text, _RFC822, 7, _rfc822_fields), _groups(text, _ISO_ZONED, 8, _iso_zoned_fields))
 
 
 def format_utc(instant: Column) -> Column:

@@ -58,9 +58,6 @@ RECORD_COLUMNS = [
     "collected_at",
 ]
 
-# Extra columns carried through loading besides the record columns.
-LOAD_COLUMNS = ["fetched_at", "landed_at", "raw_json"]
-
 # Columns of the stored observation table, in order.
 OBSERVATION_COLUMNS = [
     "content_hash",

@@ -7,8 +7,9 @@ Each function takes the session and the folder that holds the Parquet tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import quality
+from . import quality, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,3 +19,23 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def host_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document, hosts judged as a whole."""
     return quality.judge(_table(spark, folder, "documents"))
+
+
+def secret_ownership(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, live ones told from copied examples."""
+    found = secrets.scan(_table(spark, folder, "documents"))
+
+    def count(kind: str):
+        k = secrets.KINDS.index(kind)
+        return F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long")
+
+    labelled = F.filter("spans", lambda s: s["kind"] < secrets.KINDS.index("opaque"))
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(secrets.described(labelled), 256).alias("base_sha256"),
+        secrets.described(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
+    )

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+import zipfile
+from pathlib import Path
+
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctiflow.session import checkpoint_root
+from ctiflow.session import checkpoint_root, new_work_dir
 
 # The characters that separate words: space, tab, newline, vertical tab, form
 # feed and carriage return.  Any other character belongs to a word.
@@ -41,3 +46,32 @@ def stored(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Like ``stored``, as Parquet: the planner then knows the size of the
+    files and broadcasts them only if they are small."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+_shipped: set[str] = set()
+
+
+def ship_code() -> None:
+    """Give the executors this package, once for each Spark application.
+
+    Operators with Python functions call it, so that they run on clusters and
+    in folders where the package isn't installed.
+    """
+    context = SparkSession.active().sparkContext
+    if context.applicationId in _shipped:
+        return
+    package = Path(__file__).parents[1]
+    bundle = Path(SparkFiles.getRootDirectory(), f"{package.name}_{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(bundle, "w", zipfile.ZIP_DEFLATED) as out:
+        for source in sorted(package.rglob("*.py")):
+            out.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(bundle))
+    _shipped.add(context.applicationId)

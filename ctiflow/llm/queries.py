@@ -1,21 +1,28 @@
 """The corpus operators applied to the tables of a folder.
 
 Each function takes the session and the folder that holds the Parquet tables
-``documents``, ``pages`` and ``conversations``.
+``documents``, ``pages`` and ``conversations``.  Tokenizer files are looked up in
+the folder that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import quality, secrets
+from . import bpe, packing, quality, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def host_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document, hosts judged as a whole."""
     return quality.judge(_table(spark, folder, "documents"))
@@ -39,3 +46,25 @@ def secret_ownership(spark: SparkSession, folder: str) -> DataFrame:
         secrets.described(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token pieces in as few sequences as possible."""
+    pieces = packing.cut(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+    return packing.pack(
+        pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    )
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document, and the text that they decode to."""
+    path = _tokenizer("byte_bpe_50k.json")
+    encoded = _table(spark, folder, "documents").select(
+        "doc_id", bpe.encode(F.col("text"), path).alias("ids")
+    )
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"),
+    )

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, packing, quality, secrets
+from . import bpe, packing, quality, secrets, substring_dedup
+from .common import text_or_empty, words_of
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +69,20 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages of earlier ones: counts and a digest."""
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", "text", F.size(words_of(text_or_empty("text"))).cast("long").alias("n_words")
+    )
+    return (
+        substring_dedup.remove_repeats(docs)
+        .select("doc_id", "n_words", words_of(text_or_empty("text")).alias("kept"))
+        .select(
+            "doc_id",
+            "n_words",
+            (F.col("n_words") - F.size("kept")).alias("n_removed"),
+            F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+        )
+    )

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, packing, quality, secrets, substring_dedup
+from . import bpe, near_dedup, packing, quality, secrets, substring_dedup
 from .common import text_or_empty, words_of
 
 
@@ -86,3 +86,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
             F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
         )
     )
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that every document belongs to."""
+    return near_dedup.near_copies(_table(spark, folder, "documents")).select(
+        F.col("doc").alias("doc_id"), F.col("root").alias("class_id")
+    )

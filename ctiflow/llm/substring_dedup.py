@@ -22,16 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .common import ship_code, text_or_empty
+from .hashing import OF_WORDS, chunks, hashed_words
 
 WINDOW = 13  # words that must repeat
 ANCHOR = 5  # words in an anchor
-# Bytes of text hashed at once, and bytes whose blocks one task indexes.
-CHUNK_BYTES = 1_000_000
+# Bytes of text whose blocks one task indexes.
 INDEX_BYTES = 12_000_000
 
-SPACE = np.zeros(256, bool)
-SPACE[[32, *range(9, 14)]] = True
-
 BLOCKS = T.StructType(
     [
         T.StructField("part", T.LongType()),
@@ -53,36 +50,6 @@ FACTORS = T.StructType(
 )
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Spreads the bits of 64-bit integers."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-class RunHash:
-    """Hashes of any runs of a sequence, from sums of its weighted items."""
-
-    def __init__(self, base: int):
-        self.base, self.inverse = base, pow(base, -1, 1 << 64)
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def sums(self, items: np.ndarray) -> np.ndarray:
-        if len(self.up) <= len(items):
-            n = 2 * len(items) + 1
-            self.up = np.cumprod(np.r_[np.uint64(1), np.full(n, self.base, np.uint64)])
-            self.down = np.cumprod(np.r_[np.uint64(1), np.full(n, self.inverse, np.uint64)])
-        return np.r_[np.uint64(0), np.cumsum(items * self.up[: len(items)])]
-
-    def runs(self, sums: np.ndarray, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
-        at = self.down[: len(sums)][start]
-        return mixed((sums[end] - sums[start]) * at)
-
-
-BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-OF_BYTES, OF_WORDS = RunHash(0x2545F4914F6CDD1D), RunHash(0xD6E8FEB86659FD93)
-
-
 def blocks_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     """The blocks of texts that lie one after another in ``data``.
 
@@ -91,17 +58,11 @@ def blocks_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     hashes in that order.
     """
     none = np.empty(0, np.int64)
-    word = ~SPACE[data]
-    edge = np.zeros(len(data) + 1, bool)
-    edge[bounds] = True
-    begins = np.flatnonzero(word & (np.r_[True, ~word[:-1]] | edge[:-1]))
-    ends = np.flatnonzero(word & (np.r_[~word[1:], True] | edge[1:])) + 1
+    begins, owner, words = hashed_words(data, bounds)
     n = len(begins) - WINDOW + 1
     if n <= 0:
         return none, none, none, none.astype(np.uint64), none.astype(np.uint64)
-    words = OF_BYTES.runs(OF_BYTES.sums(BYTE_CODES[data]), begins, ends)
     sums = OF_WORDS.sums(words)
-    owner = np.searchsorted(bounds, begins, side="right") - 1
     grams = OF_WORDS.runs(sums, slice(0, len(words) - ANCHOR + 1), slice(ANCHOR, None))
     # The smallest gram of each window; its place in the low bits breaks ties.
     grams &= np.uint64(0xFFFFFFFFFFFFFFF0)
@@ -141,16 +102,11 @@ def index_blocks(parts: int):
     """A function for ``mapInArrow`` that deals the blocks of texts to index parts."""
 
     def of_batch(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-        texts = batch.column(1).cast(pa.large_binary())
-        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
-        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
         ids = batch.column(0).to_numpy()
-        found, at = [], 0
-        while at < len(ids):
-            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES)) - 1)
-            text, *rest = blocks_of(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at])
+        found = []
+        for at, to, data, bounds in chunks(batch.column(1)):
+            text, *rest = blocks_of(data, bounds)
             found.append((ids[at:to][text], *rest))
-            at = to
         if not found:
             return None
         docs, starts, counts, anchors, windows = (np.concatenate(c) for c in zip(*found))

@@ -25,6 +25,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from .common import ship_code
+from .hashing import BYTE_CODES, OF_BYTES, mixed
 
 # How byte-level tokenizers split a text when their file names no pattern.
 BYTE_LEVEL_PATTERN = (
@@ -33,8 +34,6 @@ BYTE_LEVEL_PATTERN = (
 # Words that a worker remembers, and characters whose new words share a trie.
 REMEMBERED_WORDS = 600_000
 BLOCK_CHARS = 2_000_000
-# Places in the table of merges, a power of two (see _slot).
-SLOTS = 1 << 20
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -45,8 +44,44 @@ def byte_alphabet() -> dict[str, int]:
     return alphabet | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def _slot(pairs: np.ndarray) -> np.ndarray:
-    return ((pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return mixed((a.astype(np.uint64) << np.uint64(32)) | b.astype(np.uint64))
+
+
+class Table:
+    """A map from spread 64-bit keys to numbers from 0, for whole arrays."""
+
+    def __init__(self, bits: int):
+        self.keys, self.values = np.zeros(1 << bits, np.uint64), np.full(1 << bits, -1, np.int32)
+        self.size, self.shift = 0, np.uint64(64 - bits)
+
+    def _walk(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each key, or the free one where it would go."""
+        place = (keys >> self.shift).astype(np.int64)
+        left = np.arange(len(keys))
+        while len(left):
+            at = place[left]
+            left = left[(self.values[at] >= 0) & (self.keys[at] != keys[left])]
+            place[left] = (place[left] + 1) & (len(self.keys) - 1)
+        return place, self.values[place]
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key, -1 where there is none."""
+        return self._walk(keys)[1]
+
+    def add(self, keys: np.ndarray, values: np.ndarray) -> None:
+        """Enter distinct new keys; the table doubles when half full."""
+        if 2 * (self.size + len(keys)) > len(self.keys):
+            held = self.values >= 0
+            old = self.keys[held], self.values[held]
+            self.__init__(int(len(self.keys) + 2 * len(keys)).bit_length())
+            self.add(*old)
+        self.size += len(keys)
+        while len(keys):
+            place, _ = self._walk(keys)
+            _, first = np.unique(place, return_index=True)
+            self.keys[place[first]], self.values[place[first]] = keys[first], values[first]
+            keys, values = np.delete(keys, first), np.delete(values, first)
 
 
 class Vocabulary:
@@ -76,7 +111,6 @@ class Vocabulary:
                 self.text_of[i] = body
         if not self.suffix:
             self.closing = self.inner
-        self.longest = max(map(len, self.text_of.values()))
         ids = model["vocab"]
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
         for rank, (a, b) in enumerate(model["merges"]):
@@ -93,114 +127,151 @@ class Vocabulary:
         pattern = splits[0]["pattern"]["Regex"] if splits else BYTE_LEVEL_PATTERN
         self.pattern = regex.compile(pattern)
         self.drops_spaces = bool(splits)
-        self._index_merges()
+        self.no_merge = len(self.merges)
+        self.letter_ids = tuple(
+            np.array([tokens.get(bytes([b]), 0) for b in range(256)], np.int32)
+            for tokens in (self.inner, self.closing)
+        )
+        pairs = np.array(list(self.merges), np.int64)
+        ranks = np.array(list(self.merges.values()), np.int32)
+        self.by_pair = Table(18)
+        self.by_pair.add(_pair(pairs[:, 0], pairs[:, 1]), ranks[:, 0])
+        self.result_of = np.zeros(len(ranks), np.int32)
+        self.result_of[ranks[:, 0]] = ranks[:, 1]
+        # Tokens by the hash of their bytes, and the sizes that they have.
+        self.by_hash = tuple(Table(18) for _ in range(2))
+        for table, tokens in zip(self.by_hash, (self.inner, self.closing)):
+            ends = np.cumsum([0, *map(len, tokens)])
+            sums = OF_BYTES.sums(BYTE_CODES[np.frombuffer(b"".join(tokens), np.uint8)])
+            table.add(OF_BYTES.runs(sums, ends[:-1], ends[1:]), np.array([*tokens.values()], np.int32))
+        self.sizes = tuple(sorted({len(t) for t in x}) for x in (self.inner, self.closing))
         self.packed = {i: i.to_bytes(4, "little") for i in self.text_of}
-        # Answers of follows(), for tokens inside a word and closing ones.
-        self.fits: tuple[dict[tuple[int, int], bool], ...] = ({}, {})
-
-    def merged(self, ids: list[int]) -> list[int]:
-        """The ids after all merges, the lowest rank first: the definition."""
-        while len(ids) > 1:
-            found = [(self.merges.get(p, (1 << 60,))[0], i) for i, p in enumerate(zip(ids, ids[1:]))]
-            rank, _ = min(found)
-            if rank == 1 << 60:
-                break
-            pair = next(p for p in zip(ids, ids[1:]) if self.merges.get(p, (-1,))[0] == rank)
-            out, i = [], 0
-            while i < len(ids):
-                if tuple(ids[i : i + 2]) == pair:
-                    out.append(self.merges[pair][1])
-                    i += 2
-                else:
-                    out.append(ids[i])
-                    i += 1
-            ids = out
-        return ids
-
-    def letters(self, word: bytes, closed: bool) -> list[int]:
-        """One token for each byte, the last one closing where ``closed``."""
-        ids = [self.inner[word[i : i + 1]] for i in range(len(word))]
-        if closed:
-            ids[-1] = self.closing[word[-1:]]
-        return ids
+        # The texts of all ids one after another.
+        texts = [self.text_of.get(i, b"") for i in range(max(self.text_of) + 1)]
+        self.all_texts = np.frombuffer(b"".join(texts), np.uint8)
+        self.text_sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
+        # Answers of _follow(), for tokens inside a word and closing ones.
+        self.fits = (Table(16), Table(16))
 
-    def follows(self, before: int, token: int, closed: bool) -> bool:
-        """Whether merging leaves ``token`` as it is after ``before``.
+    def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
+        """The ids of each distinct word, packed, from the walk over their trie.
 
-        ``before`` is -1 at the start of a word.  An encoding is right exactly
-        when this holds for each two neighbours.
+        All nodes of a depth are extended together.  A node's last token is
+        the only one that ends its prefix and may follow the last token of what
+        stands before it.
         """
-        known = self.fits[closed].get((before, token))
-        if known is None:
-            start = b"" if before < 0 else self.text_of[before]
-            both = self.letters(start + self.text_of[token], closed)
-            known = self.merged(both) == ([token] if before < 0 else [before, token])
-            self.fits[closed][before, token] = known
-        return known
-
-    def last_token(self, word: bytes, end: int, last: list, start: list, closed: bool) -> tuple:
-        """The last token of ``word[:end]`` and where it begins.
-
-        Only one token fits what stands before it, so the order of trying is
-        free: usually the last token grows, or the character is a new one.
+        words = sorted(w for w in words if w)
+        if not words:
+            return {}
+        count = len(words)
+        sizes = np.fromiter(map(len, words), np.int64, count)
+        data = np.frombuffer(b"".join(words), np.uint8)
+        offset = np.cumsum(sizes) - sizes
+        # How many bytes each word shares with the one before.
+        deepest = int(sizes.max())
+        shared, alike = np.zeros(count, np.int64), np.r_[False, np.ones(count - 1, bool)]
+        for depth in range(deepest):
+            alike[1:] &= (sizes[1:] > depth) & (sizes[:-1] > depth)
+            here = np.flatnonzero(alike)
+            if not len(here):
+                break
+            same = data[offset[here] + depth] == data[offset[here - 1] + depth]
+            alike[here[~same]] = False
+            shared[here[same]] += 1
+        if self.suffix:
+            # A word's own end is another node than the same bytes inside others.
+            shared[1:] = np.minimum(shared[1:], sizes[:-1] - 1)
+        sums = OF_BYTES.sums(BYTE_CODES[data])
+        # By node, which is the first word that has its prefix: the last token
+        # and its size.  Nodes are numbered by their last byte in ``data``.
+        token_at = np.full(len(data), -1, np.int32)
+        size_at = np.zeros(len(data), np.int32)
+        owner = np.zeros(len(data), np.int32)  # where the node of a prefix is kept
+        alive = np.arange(count)
+        for depth in range(1, deepest + 1):
+            alive = alive[sizes[alive] >= depth]
+            new = shared[alive] < depth
+            at = offset[alive] + depth - 1
+            owner[at] = at[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]
+            final = (sizes[alive] == depth) & bool(self.suffix)
+            for rows, closed in ((alive[new & ~final], False), (alive[final], True)):
+                self._extend(rows, depth, closed, offset, sums, owner, token_at, size_at)
+                if closed:
+                    ends = offset[rows] + depth - 1
+                    owner[ends] = ends
+        # Back from the end of each word, one token a round.
+        at, row, out = sizes.copy(), np.arange(count), []
+        while len(row):
+            node = owner[offset[row] + at[row] - 1]
+            out.append((row, token_at[node]))
+            at[row] -= size_at[node]
+            row = row[at[row] > 0]
+        owners = np.concatenate([r for r, _ in out])[::-1]
+        order = np.argsort(owners, kind="stable")
+        packed = np.concatenate([t for _, t in out])[::-1][order].astype("<i4").tobytes()
+        bounds = [0, *(4 * np.cumsum(np.bincount(owners))).tolist()]
+        return {w: packed[a:b] for w, a, b in zip(words, bounds, bounds[1:])}
+
+    def _extend(self, rows, depth, closed, offset, sums, owner, token_at, size_at) -> None:
+        """Find the last token of the prefixes of ``depth`` bytes of some words.
+
+        Only one token fits what stands before it, so any order of sizes will do.
         """
-        tokens = self.closing if closed else self.inner
-        for at in (start[end - 1], end - 1, *range(max(0, end - self.longest), end - 1)):
-            token = tokens.get(word[at:end])
-            if token is not None and self.follows(last[at], token, closed):
-                return token, at
-        raise ValueError(f"no token ends {word[:end]!r}")
+        end = offset[rows] + depth
+        for size in self.sizes[closed]:
+            if size > depth or not len(rows):
+                break
+            token = self.by_hash[closed].find(OF_BYTES.runs(sums, end - size, end))
+            could = np.flatnonzero(token >= 0)
+            if not len(could):
+                continue
+            before = np.full(len(could), -1, np.int64)
+            if size < depth:
+                before = token_at[owner[end[could] - size - 1]].astype(np.int64)
+            fits = could[self._follow(before, token[could].astype(np.int64), closed)]
+            token_at[end[fits] - 1], size_at[end[fits] - 1] = token[fits], size
+            left = np.ones(len(rows), bool)
+            left[fits] = False
+            rows, end = rows[left], end[left]
+
+    def _follow(self, before: np.ndarray, token: np.ndarray, closed: bool) -> np.ndarray:
+        """Whether merging leaves each token as it is after the one ``before``.
 
-    def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
-        """The ids of each distinct word, packed, by the walk over their trie."""
-        inner, fits, packed, last_token = self.inner, self.fits[0], self.packed, self.last_token
-        suffixed = bool(self.suffix)
-        found: dict[bytes, bytes] = {}
-        last, start = [-1], [0]  # by length of prefix: its last token, and where that begins
-        path = b""
-        for word in sorted(words):
-            n = len(word)
-            depth, most = 0, min(len(path), n)
-            while depth < most and path[depth] == word[depth]:
-                depth += 1
-            del last[depth + 1 :], start[depth + 1 :]
-            path = word[: n - 1] if suffixed else word
-            for end in range(len(last), len(path) + 1):
-                at = start[-1]
-                token = inner.get(word[at:end])
-                if token is None or not fits.get((last[at], token)):
-                    token, at = last_token(word, end, last, start, False)
-                last.append(token)
-                start.append(at)
-            if suffixed:
-                token, end = last_token(word, n, last, start, True)
-                ids = [packed[token]]
-            else:
-                ids, end = [], n
-            while end:
-                ids.append(packed[last[end]])
-                end = start[end]
-            ids.reverse()
-            found[word] = b"".join(ids)
-        return found
-
-    def merge_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
-        """The same as ``encode_words``, by merging in all words at once.
-
-        Each round joins the lowest-ranked pair of every word.  Array
-        operations make this the faster way for short words; long ones, which
-        would take many rounds, go through the trie.
+        ``before`` is -1 at the start of a word.  An encoding is right exactly
+        when this holds for each two neighbours.  New pairs are tried out.
+        """
+        pairs = ((before + 1) << 20) | token
+        known = self.fits[closed]
+        answer = known.find(mixed(pairs.view(np.uint64)))
+        if (answer < 0).any():
+            tried = np.unique(pairs[answer < 0])
+            both = [((p >> 20) - 1, p & 0xFFFFF) for p in tried.tolist()]
+            words = [(self.text_of[a] if a >= 0 else b"") + self.text_of[b] for a, b in both]
+            ids = self.merge_words(set(words), closed)
+            right = [
+                ids[w] == (self.packed[a] if a >= 0 else b"") + self.packed[b]
+                for w, (a, b) in zip(words, both)
+            ]
+            known.add(mixed(tried.view(np.uint64)), np.array(right, np.int32))
+            answer = known.find(mixed(pairs.view(np.uint64)))
+        return answer == 1
+
+    def merge_words(self, words: Iterable[bytes], closed: bool = True) -> dict[bytes, bytes]:
+        """The ids of each distinct word, packed, by merging in all at once.
+
+        Each round joins the lowest-ranked pair of every word: the definition
+        of the encoding.  ``closed`` tells whether the words end here.
         """
-        words = list(words)
-        found = self.encode_words([w for w in words if len(w) > 40])
-        words = [w for w in words if 0 < len(w) <= 40]
+        words = [w for w in words if w]
         if not words:
-            return found
+            return {}
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         letters = np.frombuffer(b"".join(words), np.uint8)
         symbols = self.letter_ids[0][letters]
         ends = np.cumsum(sizes) - 1
-        symbols[ends] = self.letter_ids[1][letters[ends]]
+        if closed:
+            symbols[ends] = self.letter_ids[1][letters[ends]]
         owner = np.repeat(np.arange(len(words)), sizes)
         done = []
         while len(symbols):
@@ -221,40 +292,23 @@ class Vocabulary:
         order = np.argsort(owner, kind="stable")
         packed = np.concatenate([s for _, s in done])[order].astype("<i4").tobytes()
         bounds = [0, *(4 * np.cumsum(np.bincount(owner))).tolist()]
-        found.update((w, packed[a:b]) for w, a, b in zip(words, bounds, bounds[1:]))
-        return found
+        return {w: packed[a:b] for w, a, b in zip(words, bounds, bounds[1:])}
 
     def _ranks(self, symbols: np.ndarray, owner: np.ndarray) -> np.ndarray:
         """The rank at which each symbol merges with the next of its word."""
         rank = np.full(len(symbols), self.no_merge, np.int32)
-        pairs = (symbols[:-1].astype(np.int64) << 32) | symbols[1:]
-        slot = _slot(pairs)
-        left = np.flatnonzero(owner[:-1] == owner[1:])
-        while len(left):
-            held = self.slots[slot[left]]
-            hit = held == pairs[left]
-            rank[left[hit]] = self.slot_rank[slot[left[hit]]]
-            left = left[~hit & (held >= 0)]
-            slot[left] = (slot[left] + 1) & (SLOTS - 1)
+        inside = np.flatnonzero(owner[:-1] == owner[1:])
+        found = self.by_pair.find(_pair(symbols[inside], symbols[inside + 1]))
+        rank[inside] = np.where(found < 0, self.no_merge, found)
         return rank
 
-    def _index_merges(self) -> None:
-        """Arrays for ``merge_words``: an open-addressed table of the pairs."""
-        self.no_merge = len(self.merges)
-        self.letter_ids = tuple(
-            np.array([tokens.get(bytes([b]), 0) for b in range(256)], np.int32)
-            for tokens in (self.inner, self.closing)
-        )
-        self.slots = np.full(SLOTS, -1, np.int64)
-        self.slot_rank = np.zeros(SLOTS, np.int32)
-        self.result_of = np.zeros(len(self.merges), np.int32)
-        for (a, b), (rank, result) in self.merges.items():
-            self.result_of[rank] = result
-            pair = (a << 32) | b
-            slot = int(_slot(np.array([pair]))[0])
-            while self.slots[slot] >= 0:
-                slot = (slot + 1) & (SLOTS - 1)
-            self.slots[slot], self.slot_rank[slot] = pair, rank
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of token ids; bytes that are not UTF-8 are replaced."""
+        sizes = self.text_sizes[ids]
+        ends = np.cumsum(sizes)
+        places = np.repeat(self.text_starts[ids] - (ends - sizes), sizes)
+        places += np.arange(len(places))
+        return self.all_texts[places].tobytes().decode("utf-8", "replace")
 
     def pieces(self, text: str, space: str = "") -> list[bytes | int]:
         """The words of ``space + text`` as bytes, and the ids of added tokens."""
@@ -392,18 +446,10 @@ def decode(ids: Column, path: str) -> Column:
 
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        text_of = encoder(path).vocabulary.text_of
+        decoded = encoder(path).vocabulary.decode
         for batch in batches:
             yield pa.array(
-                (
-                    None
-                    if s.as_py() is None
-                    else b"".join(map(text_of.__getitem__, s.values.to_numpy())).decode(
-                        "utf-8", "replace"
-                    )
-                    for s in batch
-                ),
-                pa.string(),
+                (decoded(s.values.to_numpy()) if s.is_valid else None for s in batch), pa.string()
             )
 
     ship_code()

@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, near_dedup, packing, quality, secrets, substring_dedup
+from ctiflow.session import new_work_dir
+
+from . import bpe, near_dedup, packing, quality, secrets, substring_dedup, warc
 from .common import text_or_empty, words_of
 
 
@@ -93,3 +95,21 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_copies(_table(spark, folder, "documents")).select(
         F.col("doc").alias("doc_id"), F.col("root").alias("class_id")
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives, and what these hold when read back."""
+    path = new_work_dir(spark, "archives")
+    warc.write_archives(_table(spark, folder, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        F.col("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "file",
+        "frame_start",
+        "frame_bytes",
+        "offset",
+        "record_bytes",
+    )

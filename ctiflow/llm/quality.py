@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import bind, stored, text_or_empty, words_of
+from .common import bind, stored, text_or_empty, words_of, written
 
 REPEAT_WINDOW = 8
 
@@ -78,6 +78,44 @@ def measures(text: Column) -> Column:
     )
 
 
+def broken_rules(m: Column, min_words: int, max_repeat_percent: int) -> dict[str, Column]:
+    """Which of ``RULES`` a text with the measures ``m`` breaks."""
+    broken = (
+        m["n_words"] < min_words,
+        100 * m["n_repeat_words"] > max_repeat_percent * m["n_words"],
+        10 * m["n_symbols"] > m["word_chars"],
+        2 * m["n_dup_lines"] > m["n_words"],
+    )
+    return dict(zip(RULES, broken))
+
+
+def keep_good(
+    docs: DataFrame,
+    text: str = "text",
+    host: str = "source",
+    min_words: int = 20,
+    max_repeat_percent: int = 30,
+    max_host_rate: float = 0.5,
+) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns.
+
+    Texts are measured twice, once for the hosts and once to filter, so that
+    they need not be shuffled or stored in between.
+    """
+    measured = docs.select(F.col(host).alias("host"), measures(text_or_empty(text)).alias("m"))
+    rules = broken_rules(F.col("m"), min_words, max_repeat_percent)
+    flags = measured.select("host", *[column.alias(rule) for rule, column in rules.items()])
+    bad = written(rejected_hosts(flags, max_host_rate), "rejected-hosts")
+    failed = bind(
+        measures(text_or_empty(text)),
+        lambda m: F.exists(
+            F.array(*list(broken_rules(m, min_words, max_repeat_percent).values())[:2]),
+            lambda broken: broken,
+        ),
+    )
+    return docs.where(~failed).join(bad, docs[host].eqNullSafe(bad["bad_host"]), "left_anti")
+
+
 def judge(
     docs: DataFrame,
     text: str = "text",
@@ -95,7 +133,6 @@ def judge(
     and so fails; rows with a null host form one host; other columns of
     ``docs`` are ignored.  An empty table gives an empty result.
     """
-    m = F.col("m")
     measured = stored(
         docs.select(
             *[F.col(c).alias(f"carry_{c}") for c in carry],
@@ -105,12 +142,10 @@ def judge(
             *[f"carry_{c}" for c in carry],
             "host",
             "m.*",
-            (m["n_words"] < min_words).alias("too_short"),
-            (100 * m["n_repeat_words"] > max_repeat_percent * m["n_words"]).alias(
-                "repetitive"
-            ),
-            (10 * m["n_symbols"] > m["word_chars"]).alias("symbol_heavy"),
-            (2 * m["n_dup_lines"] > m["n_words"]).alias("copied_lines"),
+            *[
+                broken.alias(rule)
+                for rule, broken in broken_rules(F.col("m"), min_words, max_repeat_percent).items()
+            ],
         )
     )
     rejected = rejected_hosts(measured, max_host_rate).withColumn("host_rejected", F.lit(True))
@@ -138,10 +173,10 @@ def rejected_hosts(measured: DataFrame, max_rate: float) -> DataFrame:
     rejected when its posterior mean less two standard deviations is still
     above the limit.
     """
-    hosts = measured.groupBy("host").agg(
+    hosts = stored(measured.groupBy("host").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.sum(F.col(rule).cast("long")).alias(rule) for rule in RULES],
-    )
+    ))
     # One row whatever the input: a few sums over all hosts.
     total = hosts.agg(
         F.sum("n").alias("n"),

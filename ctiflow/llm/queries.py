@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ctiflow.session import new_work_dir
 
-from . import bpe, near_dedup, packing, quality, secrets, substring_dedup, warc
+from . import bpe, html_text, near_dedup, packing, quality, secrets, substring_dedup, warc
 from .common import text_or_empty, words_of
 
 
@@ -53,7 +53,12 @@ def secret_ownership(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces in as few sequences as possible."""
-    pieces = packing.cut(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+    return pack_documents(_table(spark, folder, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Token pieces of documents, each with a checksum of its ids and its place."""
+    pieces = packing.cut(docs, _tokenizer("word_bpe_49k.json"))
     return packing.pack(
         pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     )
@@ -113,3 +118,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "offset",
         "record_bytes",
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, folder, "pages")
+    return pages.select("page_id", "url", html_text.main_text(F.col("html")).alias("text")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )

@@ -28,6 +28,9 @@ RUN = 5  # words in a run
 # At similarity 0.8 a pair shares no band once in 20,000 times.
 BANDS, ROWS = 25, 5
 FIELDS = BANDS * ROWS
+# Members of a group up to which its pairs are rows; larger groups meet in
+# blocks of texts, whose overlaps are summed up for some runs at a time.
+SMALL_GROUP, BLOCK, SLAB = 30, 2000, 1000
 
 SIGNATURES = T.StructType(
     [
@@ -190,6 +193,58 @@ def similar(pairs: DataFrame, bagged: DataFrame, least: float) -> DataFrame:
     )
 
 
+def linked_blocks(members: DataFrame, bagged: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that connect the similar texts of large groups.
+
+    A group is dealt into blocks, and every two blocks meet in one task.  It
+    compares their texts with each other but returns one link for each text at
+    most, however many are alike.
+    """
+
+    def link(part: pa.Table) -> pa.Table:
+        part = part.combine_chunks()
+        nodes = part.column("node").to_numpy()
+        bags_ = part.column("bag").combine_chunks()
+        sizes = np.diff(bags_.offsets.to_numpy())
+        owner = np.repeat(np.arange(len(nodes)), sizes)
+        runs, place, count = np.unique(bags_.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        # Runs of one text only add nothing to any overlap.
+        column = np.cumsum(count > 1) - 1
+        use = (count > 1)[place]
+        owner, column = owner[use], column[place[use]]
+        shared = np.zeros((len(nodes), len(nodes)), np.float32)
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        for low in range(0, int(column[-1]) + 1 if len(column) else 0, SLAB):
+            at, to = np.searchsorted(column, (low, low + SLAB))
+            slab = np.zeros((len(nodes), SLAB), np.float32)
+            slab[owner[at:to], column[at:to] - low] = 1
+            shared += slab @ slab.T
+        alike = shared >= least * (sizes[:, None] + sizes[None, :] - shared)
+        np.fill_diagonal(alike, True)
+        # Each text takes the smallest id among those alike, until none changes.
+        root = nodes
+        while True:
+            lower = np.array([root[row].min() for row in alike])
+            if (lower == root).all():
+                break
+            root = lower
+        apart = root != nodes
+        return pa.table({"a": root[apart], "b": nodes[apart]})
+
+    blocks = F.ceil(F.col("n") / BLOCK)
+    own = F.pmod(F.xxhash64("node", "band"), blocks)
+    met = members.select(
+        "band", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
+    )
+    return (
+        met.select("band", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .join(bagged, "node")
+        .groupBy("band", "low", "high")
+        .applyInArrow(link, "a long, b long")
+    )
+
+
 def near_copies(
     docs: DataFrame, text: str = "text", key: str = "doc_id", least: float = 0.8, trials: int = 2
 ) -> DataFrame:
@@ -201,8 +256,9 @@ def near_copies(
 
     In a group of texts that share a band, pairs inside one class need no
     comparison.  So each text is first compared with one other, ``trials``
-    times, which settles groups of copies of any size; then all pairs that are
-    still in different classes are compared, so that no link is missed.
+    times, which settles most groups of copies of any size; then texts that are
+    still in different classes are compared with each other, so that no link is
+    missed.
     """
     ship_code()
     source = docs.select(F.col(key).cast("long").alias("doc"), text_or_empty(text).alias("text"))
@@ -249,14 +305,18 @@ def near_copies(
                 .distinct()
             )
         else:
-            open_groups = stored(here.join(split.select("band"), "band"))
-            other = open_groups.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"))
+            members = stored(here.join(split.select("band"), "band"))
+            sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
+            members = members.join(sizes, "band")
+            few = members.where(F.col("n") <= SMALL_GROUP)
+            other = few.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"))
             pairs = (
-                open_groups.join(other, "band")
+                few.join(other, "band")
                 .where("root != root_b and node < b")
                 .select(F.col("node").alias("a"), "b")
                 .distinct()
             )
+            links = links.union(stored(linked_blocks(members.where(F.col("n") > SMALL_GROUP), bagged, least)))
         found = stored(similar(pairs, bagged, least))
         links = found if links is None else links.union(found)
         roots = components(links)

@@ -32,7 +32,7 @@ BYTE_LEVEL_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 # Words that a worker remembers, and characters whose new words share a trie.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 500_000
 BLOCK_CHARS = 2_000_000
 
 
@@ -84,33 +84,59 @@ class Table:
             keys, values = np.delete(keys, first), np.delete(values, first)
 
 
+def tokens_of(spec: dict) -> tuple[dict[bytes, int], dict[bytes, int], dict[str, int]]:
+    """The ids of a tokenizer file's tokens by their bytes: those inside a word,
+    those that close one, and added tokens by their text."""
+    suffix = spec["model"]["end_of_word_suffix"] or ""
+    alphabet = byte_alphabet()
+    added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    inner: dict[bytes, int] = {}
+    closing: dict[bytes, int] = {}
+    for token, i in spec["model"]["vocab"].items():
+        if token not in added:
+            ends = bool(suffix) and token.endswith(suffix)
+            body = token[: -len(suffix)] if ends else token
+            (closing if ends else inner)[bytes(alphabet[c] for c in body)] = i
+    return inner, closing if suffix else inner, added
+
+
+def read_file(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
+class Decoder:
+    """The texts of all tokens, one after another."""
+
+    def __init__(self, path: str):
+        inner, closing, added = tokens_of(read_file(path))
+        text_of = {i: t.encode() for t, i in added.items()}
+        for tokens in (inner, closing):
+            text_of.update((i, t) for t, i in tokens.items())
+        texts = [text_of.get(i, b"") for i in range(max(text_of) + 1)]
+        self.data = np.frombuffer(b"".join(texts), np.uint8)
+        self.sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of token ids; bytes that are not UTF-8 are replaced."""
+        sizes = self.sizes[ids]
+        places = np.repeat(self.starts[ids] - (np.cumsum(sizes) - sizes), sizes)
+        places += np.arange(len(places))
+        return self.data[places].tobytes().decode("utf-8", "replace")
+
+
 class Vocabulary:
     """Tokens of a byte-level BPE tokenizer file, and how it splits texts."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
+        spec = read_file(path)
         model = spec["model"]
         self.suffix = model["end_of_word_suffix"] or ""
-        alphabet = byte_alphabet()
-
-        def raw(token: str) -> tuple[bytes, bool]:
-            ends = bool(self.suffix) and token.endswith(self.suffix)
-            body = token[: -len(self.suffix)] if ends else token
-            return bytes(alphabet[c] for c in body), ends
-
-        added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        # Tokens inside a word, and those that close one.
-        self.inner: dict[bytes, int] = {}
-        self.closing: dict[bytes, int] = {}
-        self.text_of: dict[int, bytes] = {i: t.encode() for t, i in added.items()}
-        for token, i in model["vocab"].items():
-            if token not in added:
-                body, ends = raw(token)
-                (self.closing if ends else self.inner)[body] = i
-                self.text_of[i] = body
-        if not self.suffix:
-            self.closing = self.inner
+        self.inner, self.closing, added = tokens_of(spec)
+        self.text_of = {i: t.encode() for t, i in added.items()}
+        for tokens in (self.inner, self.closing):
+            self.text_of.update((i, t) for t, i in tokens.items())
         ids = model["vocab"]
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
         for rank, (a, b) in enumerate(model["merges"]):
@@ -146,11 +172,6 @@ class Vocabulary:
             table.add(OF_BYTES.runs(sums, ends[:-1], ends[1:]), np.array([*tokens.values()], np.int32))
         self.sizes = tuple(sorted({len(t) for t in x}) for x in (self.inner, self.closing))
         self.packed = {i: i.to_bytes(4, "little") for i in self.text_of}
-        # The texts of all ids one after another.
-        texts = [self.text_of.get(i, b"") for i in range(max(self.text_of) + 1)]
-        self.all_texts = np.frombuffer(b"".join(texts), np.uint8)
-        self.text_sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
         # Answers of _follow(), for tokens inside a word and closing ones.
         self.fits = (Table(16), Table(16))
 
@@ -302,14 +323,6 @@ class Vocabulary:
         rank[inside] = np.where(found < 0, self.no_merge, found)
         return rank
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of token ids; bytes that are not UTF-8 are replaced."""
-        sizes = self.text_sizes[ids]
-        ends = np.cumsum(sizes)
-        places = np.repeat(self.text_starts[ids] - (ends - sizes), sizes)
-        places += np.arange(len(places))
-        return self.all_texts[places].tobytes().decode("utf-8", "replace")
-
     def pieces(self, text: str, space: str = "") -> list[bytes | int]:
         """The words of ``space + text`` as bytes, and the ids of added tokens."""
         if text.isascii():
@@ -419,6 +432,11 @@ def encoder(path: str, by_trie: bool = True) -> Encoder:
     return Encoder(path, by_trie)
 
 
+@lru_cache(maxsize=2)
+def decoder(path: str) -> Decoder:
+    return Decoder(path)
+
+
 def encode(text: Column, path: str) -> Column:
     """The token ids of a text by the tokenizer file at ``path``.
 
@@ -446,7 +464,7 @@ def decode(ids: Column, path: str) -> Column:
 
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoded = encoder(path).vocabulary.decode
+        decoded = decoder(path).decode
         for batch in batches:
             yield pa.array(
                 (decoded(s.values.to_numpy()) if s.is_valid else None for s in batch), pa.string()

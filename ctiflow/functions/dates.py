@@ -39,15 +39,11 @@ _ISO_ZONED = (
 # ISO text as stored in published_at: a calendar date, optionally a time with
 # optional seconds and fraction, optionally Z or a +HH:MM offset.
 _ISO_TEXT = (
-    r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?"
-    r"([Zz]|[+-]\d{2}:\d{2})?)?$"
+    r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d{1,6})?\d*)?"
+    r"(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 
-def _group(col: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(col, pattern, idx)
-
-
 def _int(text: Column) -> Column:
     return F.when(text != "", text.cast("int"))
 
@@ -60,9 +56,15 @@ def _seconds(whole: Column, fraction: Column | None = None) -> Column:
 
 
 def _offset_zone(offset: Column) -> Column:
-    """'+0530' or '+05:30' → '+05:30', the form accepted as a zone id."""
+    """'+0530' or '+05:30' → '+05:30', the form accepted as a zone id.
+
+    NULL for offsets beyond 18 hours, which no zone has.
+    """
     digits = F.regexp_replace(offset, ":", "")
-    return F.concat(F.substring(digits, 1, 3), F.lit(":"), F.substring(digits, 4, 2))
+    possible = digits.rlike(r"^[+-](?:(?:0\d|1[0-7])[0-5]\d|1800)$")
+    return F.when(
+        possible, F.concat(F.substring(digits, 1, 3), F.lit(":"), F.substring(digits, 4, 2))
+    )
 
 
 # Separator for the capture groups of one match; never part of a date.
@@ -103,7 +105,10 @@ def _rfc822_fields(g) -> Column:
 def _iso_zoned_fields(g) -> Column:
     y, mo, d, h, mi, sec, frac, zone_text = g
     zone = F.when(F.upper(zone_text) == "Z", F.lit("+00:00")).otherwise(_offset_zone(zone_text))
-    return F.try_make_timestamp(_int(y), _int(mo), _int(d), _int(h), _int(mi), _seconds(sec, frac), zone)
+    return F.when(
+        zone.isNotNull(),
+        F.try_make_timestamp(_int(y), _int(mo), _int(d), _int(h), _int(mi), _seconds(sec, frac), zone),
+    )
 
 
 def feed_instant(pub_date: Column) -> Column:
@@ -135,15 +140,17 @@ def iso_instant(text: Column) -> Column:
     by 'T' or a space and a time with optional seconds and fraction, and
     optionally 'Z' or a ±HH:MM offset.  Anything else gives NULL.
     """
-    y, mo, d = (_int(_group(text, _ISO_TEXT, i)) for i in (1, 2, 3))
-    h = F.coalesce(_int(_group(text, _ISO_TEXT, 4)), F.lit(0))
-    mi = F.coalesce(_int(_group(text, _ISO_TEXT, 5)), F.lit(0))
-    sec = _seconds(_group(text, _ISO_TEXT, 6), _group(text, _ISO_TEXT, 7))
-    zone_text = _group(text, _ISO_TEXT, 8)
-    zone = F.when((zone_text == "") | (F.upper(zone_text) == "Z"), F.lit("+00:00")).otherwise(
-        _offset_zone(zone_text)
+    return _groups(text, _ISO_TEXT, 8, _iso_text_fields)
+
+
+def _iso_text_fields(g) -> Column:
+    y, mo, d, h, mi, sec, frac, zone_text = g
+    zone = F.when(zone_text.isin("", "Z"), F.lit("+00:00")).otherwise(_offset_zone(zone_text))
+    hour, minute = (F.coalesce(_int(x), F.lit(0)) for x in (h, mi))
+    return F.when(
+        zone.isNotNull(),
+        F.try_make_timestamp(_int(y), _int(mo), _int(d), hour, minute, _seconds(sec, frac), zone),
     )
-    return F.when(text.rlike(_ISO_TEXT), F.try_make_timestamp(y, mo, d, h, mi, sec, zone))
 
 
 def utc_date(instant: Column) -> Column:

@@ -30,9 +30,14 @@ def attributes(source: str) -> dict[str, str]:
     return found
 
 
-def read(page: str) -> Iterator[tuple[str, str, str]]:
+def read(
+    page: str, hidden: frozenset[str] = HIDDEN, comments: bool = False
+) -> Iterator[tuple[str, str, str]]:
     """The parts of a page: ("text", text, ""), ("open", name, attributes as
-    written) and ("close", name, "")."""
+    written) and ("close", name, ""); with ``comments`` also ("comment", "", "").
+
+    What stands inside ``hidden`` elements is left out.
+    """
     at, size = 0, len(page)
     while at < size:
         start = page.find("<", at)
@@ -45,6 +50,8 @@ def read(page: str) -> Iterator[tuple[str, str, str]]:
         if page.startswith("<!--", start):
             end = page.find("-->", start + 4)
             at = size if end < 0 else end + 3
+            if comments:
+                yield "comment", "", ""
             continue
         if page[start + 1 : start + 2] in ("!", "?"):
             end = page.find("]]>" if page.startswith("<![CDATA[", start) else ">", start)
@@ -72,7 +79,7 @@ def read(page: str) -> Iterator[tuple[str, str, str]]:
             yield "close", name, ""
             continue
         yield "open", name, rest
-        if name in HIDDEN or name in PLAIN:
+        if name in hidden or name in PLAIN:
             end = re.compile(rf"</{name}\b", re.I).search(page, at)
             stop = end.start() if end else size
             if name in PLAIN and stop > at:

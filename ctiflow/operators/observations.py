@@ -24,6 +24,8 @@ from ctiflow.schemas import OBSERVATION_COLUMNS
 FETCH_ORDER = ["fetched_at", "payload_id", "item_pos"]
 LANDING_ORDER = ["landed_at", "fetched_at", "payload_id", "item_pos"]
 
+LONG_TEXTS = ("title", "url", "summary", "raw_json")
+
 
 def with_content_hash(records: DataFrame) -> DataFrame:
     """Add ``content_hash``, the record's identity within its source."""
@@ -49,10 +51,16 @@ def first_records(records: DataFrame, order: list[str] | None = None) -> DataFra
     hashed = with_content_hash(records).withColumn("tags", F.array_distinct(F.col("tags")))
     carried = [c for c in OBSERVATION_COLUMNS if c != "content_hash" and c not in order]
     extra = [c for c in ("fetched_at", "landed_at") if c not in order and c in hashed.columns]
+    # Long texts are aggregates of their own, which the optimizer drops where a
+    # report doesn't use them.
+    texts = [c for c in carried if c in LONG_TEXTS]
+    narrow = [c for c in carried if c not in LONG_TEXTS]
+    arrival = F.struct(*order)
     first = hashed.groupBy("content_hash").agg(
-        F.min(F.struct(*order, *carried, *extra)).alias("first")
+        F.min(F.struct(*order, *narrow, *extra)).alias("first"),
+        *[F.min_by(c, arrival).alias(c) for c in texts],
     )
-    return first.select("content_hash", "first.*").select(
+    return first.select("content_hash", "first.*", *texts).select(
         *OBSERVATION_COLUMNS, *[c for c in order + extra if c not in OBSERVATION_COLUMNS]
     )
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ctiflow.functions.hosts import clean_ct_names
 from ctiflow.sources import common
@@ -13,8 +12,8 @@ SOURCE = "crtsh_subdomains"
 TITLE_PREFIX = "Subdomain via certificate transparency: "
 SEARCH_URL = "https://crt.sh/?q="
 
-# Responses are root-level arrays of certificates; only the names are read.
-RESPONSE_SCHEMA = T.ArrayType(T.StructType([T.StructField("name_value", T.StringType())]))
+# Responses are arrays of certificates; only the names are read.
+CERTIFICATE_SCHEMA = "name_value string"
 
 
 def parse(body: Column, request_key: Column) -> Column:
@@ -22,10 +21,10 @@ def parse(body: Column, request_key: Column) -> Column:
 
     NULL when the body is not a JSON array.
     """
-    certs = F.from_json(body, RESPONSE_SCHEMA, {"mode": "PERMISSIVE"})
-    names = F.transform(certs, lambda c: c.getField("name_value"))
+    certs = F.from_json(common.json_root(body, "["), "array<string>")
+    names = F.transform(certs, lambda c: F.from_json(c, CERTIFICATE_SCHEMA).getField("name_value"))
     hosts = F.array_sort(clean_ct_names(names, request_key))
-    return F.when(common.json_array_text(body) & certs.isNotNull(), F.struct(hosts.alias("hosts")))
+    return F.when(certs.isNotNull(), F.struct(hosts.alias("hosts")))
 
 
 def problem(doc: Column) -> Column:
@@ -57,9 +56,9 @@ NORMALIZER = common.Normalizer(SOURCE, parse, problem, items, watched=True)
 
 def ct_hostnames(payloads: DataFrame) -> DataFrame:
     """``(payload_id, domain, hostname)``: distinct valid hosts per response."""
-    responses = common.spread(payloads.filter(
+    responses = payloads.filter(
         (F.col("source_name") == SOURCE) & (F.col("status") == 200) & F.col("error").isNull()
-    )).select("payload_id", "request_key", parse(F.col("body"), F.col("request_key")).alias("doc"))
+    ).select("payload_id", "request_key", parse(F.col("body"), F.col("request_key")).alias("doc"))
     return responses.filter(F.col("doc").isNotNull()).select(
         "payload_id",
         F.col("request_key").alias("domain"),

@@ -51,24 +51,6 @@ PARSED_COLUMNS = META_COLUMNS + ["problem", "items"]
 NORMALIZED_SOURCES = ["sans_isc", "nvd_cve", "packetstorm", "virustotal", "crtsh_subdomains"]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over all cores when the input has fewer splits.
-
-    Parsing costs milliseconds per body, so a small input stored in a few
-    row groups would otherwise be parsed by a few tasks.  A large input
-    already has more splits than cores and is left alone: no shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access plan the input as it is.
-        return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df
-
-
 def transport_problem(source_name: Column, status: Column, error: Column) -> Column:
     """Why a payload failed before its body is looked at, or NULL.
 
@@ -135,14 +117,19 @@ def limit_items(parsed: DataFrame, limit: int | None) -> DataFrame:
     return parsed.withColumn("items", F.filter("items", lambda i: i.getField("item_pos") < F.lit(limit)))
 
 
-def json_object_text(body: Column) -> Column:
-    """Whether the body's first non-space character opens a JSON object."""
-    return F.regexp_like(body, F.lit(r"^\s*\{"))
+def json_root(body: Column, opening: str) -> Column:
+    """The body if it is one JSON value that starts with ``opening``, else NULL.
 
-
-def json_array_text(body: Column) -> Column:
-    """Whether the body's first non-space character opens a JSON array."""
-    return F.regexp_like(body, F.lit(r"^\s*\["))
+    Only the syntax counts, not the types of fields.  Read as the element of an
+    array, the body can't have anything after its end.
+    """
+    elements = F.from_json(
+        F.concat(F.lit("["), body, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"}
+    )
+    single = F.transform(
+        F.array(elements), lambda e: (F.size(e) == 1) & F.startswith(F.get(e, 0), F.lit(opening))
+    )
+    return F.when(F.get(single, 0), body)
 
 
 def collected_at(fetched_at: Column) -> Column:

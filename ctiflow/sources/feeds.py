@@ -27,8 +27,16 @@ FEED_SCHEMA = T.StructType(
 )
 
 
+# What may stand before and after the root element of a feed.
+_AROUND = r"(?:[\s\x{FEFF}]++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
+FEED_ROOT = rf"(?s)\A{_AROUND}<rss[\s>]"
+FEED_END = rf"(?s)</rss\s*>(?:\s++|<!--.*?-->|<\?.*?\?>)*+\z"
+
+
 def parse(body: Column, request_key: Column) -> Column:
-    return F.from_xml(body, FEED_SCHEMA, {"mode": "PERMISSIVE"})
+    """The feed; NULL unless ``rss`` is the root element and nothing follows it."""
+    whole = F.when(body.rlike(FEED_ROOT) & body.rlike(FEED_END), body)
+    return F.from_xml(whole, FEED_SCHEMA, {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"})
 
 
 def problem(doc: Column) -> Column:
@@ -69,9 +77,9 @@ NORMALIZER = common.Normalizer(SOURCE, parse, problem, items)
 
 def feed_entries(payloads: DataFrame) -> DataFrame:
     """``(payload_id, item_pos, entry)`` for every item of a usable feed."""
-    feeds = common.spread(payloads.filter(
+    feeds = payloads.filter(
         (F.col("source_name") == SOURCE) & (F.col("status") == 200) & F.col("error").isNull()
-    )).select("payload_id", parse(F.col("body"), F.col("request_key")).alias("doc"))
+    ).select("payload_id", parse(F.col("body"), F.col("request_key")).alias("doc"))
     return feeds.filter(problem(F.col("doc")).isNull()).select(
         "payload_id", F.posexplode(entries(F.col("doc"))).alias("item_pos", "entry")
     ).withColumn("item_pos", F.col("item_pos").cast("int"))

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ctiflow.functions import markup
 from ctiflow.sources import common, html_listing
 from ctiflow.sources.html_listing import DEFAULT_LINK_PATTERN, extract_entries
 
 # Ship the extractor's code with the UDF so executors need not have this
 # package installed.
 cloudpickle.register_pickle_by_value(html_listing)
+cloudpickle.register_pickle_by_value(markup)
 
 SOURCE = "packetstorm"
 
@@ -93,7 +95,7 @@ NORMALIZER = common.Normalizer(SOURCE, parse, problem, items)
 def listing_entries(payloads: DataFrame, link_pattern: str = DEFAULT_LINK_PATTERN) -> DataFrame:
     """``(payload_id, item_pos, title, url, summary)`` per extracted entry."""
     extract = entry_extractor(link_pattern)
-    pages = common.spread(payloads.filter((F.col("source_name") == SOURCE) & (F.col("status") == 200)))
+    pages = payloads.filter((F.col("source_name") == SOURCE) & (F.col("status") == 200))
     return pages.select("payload_id", F.explode(extract(F.col("body"), F.col("request_key"))).alias("e")).select(
         "payload_id", "e.*"
     )

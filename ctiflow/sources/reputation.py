@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ctiflow.functions.reputation import reputation_summary, reputation_verdict
 from ctiflow.sources import common
@@ -13,54 +12,36 @@ SOURCE = "virustotal"
 TITLE_PREFIX = "VirusTotal domain reputation: "
 GUI_URL = "https://www.virustotal.com/gui/domain/"
 
-_STATS = T.StructType(
-    [T.StructField(n, T.LongType()) for n in ("malicious", "suspicious", "harmless", "undetected")]
-)
+COUNTS = ("malicious", "suspicious", "harmless", "undetected")
 
-RESPONSE_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "data",
-            T.StructType(
-                [
-                    T.StructField("id", T.StringType()),
-                    T.StructField(
-                        "attributes",
-                        T.StructType(
-                            [
-                                T.StructField("reputation", T.LongType()),
-                                T.StructField("last_analysis_stats", _STATS),
-                                T.StructField("categories", T.MapType(T.StringType(), T.StringType())),
-                            ]
-                        ),
-                    ),
-                ]
-            ),
-        ),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
+# Numbers are read as text, so one of another type costs only itself.
+RESPONSE_SCHEMA = (
+    "data struct<attributes: struct<reputation: string, last_analysis_stats: struct<"
+    + ", ".join(f"{name}: string" for name in COUNTS)
+    + ">, categories: map<string, string>>>"
 )
 
 
 def parse(body: Column, request_key: Column) -> Column:
-    return F.struct(
-        common.json_object_text(body).alias("is_object"),
-        F.from_json(body, RESPONSE_SCHEMA, {"mode": "PERMISSIVE"}).alias("response"),
-    )
+    """The response; NULL when it is no JSON object."""
+    return F.from_json(common.json_root(body, "{"), RESPONSE_SCHEMA)
 
 
 def problem(doc: Column) -> Column:
-    response = doc.getField("response")
-    malformed = (
-        ~F.coalesce(doc.getField("is_object"), F.lit(False))
-        | response.isNull()
-        | response.getField("_corrupt_record").isNotNull()
-    )
-    return F.when(malformed, F.lit("malformed reputation response: not a JSON object"))
+    return F.when(doc.isNull(), F.lit("malformed reputation response: not a JSON object"))
 
 
 def attributes(doc: Column) -> Column:
-    return doc.getField("response").getField("data").getField("attributes")
+    """Reputation, counts and categories; what is no whole number is NULL."""
+    read = doc.getField("data").getField("attributes")
+    stats = read.getField("last_analysis_stats")
+    return F.struct(
+        read.getField("reputation").try_cast("bigint").alias("reputation"),
+        F.struct(*[stats.getField(n).try_cast("bigint").alias(n) for n in COUNTS]).alias(
+            "last_analysis_stats"
+        ),
+        read.getField("categories").alias("categories"),
+    )
 
 
 def items(doc: Column, request_key: Column) -> Column:
@@ -87,9 +68,9 @@ def successful_lookups(payloads: DataFrame) -> DataFrame:
 
     Adds ``attrs``, the parsed ``data.attributes``.
     """
-    responses = common.spread(payloads.filter(
+    responses = payloads.filter(
         (F.col("source_name") == SOURCE) & (F.col("status") == 200) & F.col("error").isNull()
-    )).withColumn("_doc", parse(F.col("body"), F.col("request_key")))
+    ).withColumn("_doc", parse(F.col("body"), F.col("request_key")))
     return responses.filter(problem(F.col("_doc")).isNull()).withColumn(
         "attrs", attributes(F.col("_doc"))
     ).drop("_doc", "body")

@@ -12,17 +12,9 @@ from ctiflow.sources import common
 SOURCE = "nvd_cve"
 DETAIL_URL = "https://nvd.nist.gov/vuln/detail/"
 
-# The page is read with each cve object kept as JSON text, so the record can
-# carry it as raw_json; that text is then parsed with CVE_SCHEMA.
-PAGE_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "vulnerabilities",
-            T.ArrayType(T.StructType([T.StructField("cve", T.StringType())])),
-        ),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
-)
+# Each level is read as text and parsed on its own, so an element of another
+# type than expected costs only itself.
+PAGE_SCHEMA = "vulnerabilities string"
 
 _METRIC = T.ArrayType(
     T.StructType(
@@ -58,33 +50,28 @@ CVE_SCHEMA = T.StructType(
 
 
 def parse(body: Column, request_key: Column) -> Column:
-    """The page plus a JSON-object check on the raw text."""
-    return F.struct(
-        common.json_object_text(body).alias("is_object"),
-        F.from_json(body, PAGE_SCHEMA, {"mode": "PERMISSIVE"}).alias("page"),
-    )
+    """The page's vulnerabilities as text; NULL when it is no JSON object."""
+    return F.from_json(common.json_root(body, "{"), PAGE_SCHEMA)
 
 
 def problem(doc: Column) -> Column:
     """A body that is not a JSON object fails; no vulnerabilities is empty."""
-    page = doc.getField("page")
-    malformed = (
-        ~F.coalesce(doc.getField("is_object"), F.lit(False))
-        | page.isNull()
-        | page.getField("_corrupt_record").isNotNull()
-    )
-    return F.when(malformed, F.lit("malformed CVE page: not a JSON object"))
+    return F.when(doc.isNull(), F.lit("malformed CVE page: not a JSON object"))
 
 
 def entries(doc: Column) -> Column:
     """(pos, raw cve text, parsed cve) for elements with a non-empty id."""
-    elements = F.coalesce(doc.getField("page").getField("vulnerabilities"), F.array())
+    elements = F.from_json(common.json_root(doc.getField("vulnerabilities"), "["), "array<string>")
+    cves = F.transform(
+        F.coalesce(elements, F.array().cast("array<string>")),
+        lambda v, i: F.struct(i.alias("pos"), F.from_json(v, "cve string").getField("cve").alias("raw")),
+    )
     parsed = F.transform(
-        elements,
-        lambda v, i: F.struct(
-            i.alias("pos"),
-            v.getField("cve").alias("raw"),
-            F.from_json(v.getField("cve"), CVE_SCHEMA).alias("cve"),
+        cves,
+        lambda v: F.struct(
+            v.getField("pos").alias("pos"),
+            v.getField("raw").alias("raw"),
+            F.from_json(v.getField("raw"), CVE_SCHEMA).alias("cve"),
         ),
     )
     return F.filter(parsed, lambda e: F.coalesce(e.getField("cve").getField("id"), F.lit("")) != "")
@@ -117,9 +104,9 @@ NORMALIZER = common.Normalizer(SOURCE, parse, problem, items)
 
 def cve_entries(payloads: DataFrame) -> DataFrame:
     """``(payload_id, item_pos, cve)`` for every CVE of a usable page."""
-    pages = common.spread(payloads.filter(
+    pages = payloads.filter(
         (F.col("source_name") == SOURCE) & (F.col("status") == 200) & F.col("error").isNull()
-    )).select("payload_id", parse(F.col("body"), F.col("request_key")).alias("doc"))
+    ).select("payload_id", parse(F.col("body"), F.col("request_key")).alias("doc"))
     return (
         pages.filter(problem(F.col("doc")).isNull())
         .select("payload_id", F.inline(entries(F.col("doc"))))

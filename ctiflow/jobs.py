@@ -24,7 +24,7 @@ from ctiflow.operators.observations import dedupe_observations as _dedupe
 from ctiflow.operators.observations import first_records, record_hashes, with_content_hash
 from ctiflow.plans import reports, trends, warehouse
 from ctiflow.schemas import OBSERVATION_COLUMNS, RECORD_COLUMNS
-from ctiflow.session import checkpoint_root, configure, new_work_dir
+from ctiflow.session import checkpoint_root, configure, is_folder, new_work_dir
 from ctiflow.sources import certificates, feeds, listings, reputation, router, vulnerabilities
 from ctiflow.sources.tables import Tables
 from ctiflow.sources.watchlist import watched_domains, watchlist_domains as _watchlist_domains
@@ -64,6 +64,12 @@ def _store(t: Tables, parsed: DataFrame | None = None) -> DataFrame:
     return first_records(records).select(*OBSERVATION_COLUMNS)
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Rows that several parts of a job use, computed once."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _parsed_once(t: Tables) -> DataFrame:
     """Parse every payload once into a reliable checkpoint.
 
@@ -198,7 +204,7 @@ def utc_date_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_observations(spark: SparkSession, folder: str) -> DataFrame:
     """New/duplicate mark per record, with the winning record's key."""
-    return _dedupe(_records(_tables(spark, folder)))
+    return _dedupe(_checkpointed(_records(_tables(spark, folder)).drop("raw_json", "summary")))
 
 
 def register_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,7 +225,8 @@ def observation_tags(spark: SparkSession, folder: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Constraint checks of the whole batch of records and the catalog."""
     t = _tables(spark, folder)
-    return quality.constraint_violations(with_content_hash(_records(t)), t.source_catalog)
+    records = _checkpointed(with_content_hash(_records(t)).drop("raw_json", "summary"))
+    return quality.constraint_violations(records, t.source_catalog)
 
 
 def run_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,14 +286,17 @@ def append_observations(spark: SparkSession, folder: str, cutoff: dt.datetime =
 def _stream(spark: SparkSession, folder: str, name: str) -> ingest.StreamLayout:
     t = _tables(spark, folder)
     layout = ingest.StreamLayout(new_work_dir(spark, name))
+    # The payload table is one file or a folder of part files.
+    table = f"{folder.rstrip('/')}/payloads.parquet"
+    parts = is_folder(spark, table)
     ingest.run_ingest(
         spark,
-        folder,
+        table if parts else folder,
         t.watchlist_lines,
         t.source_catalog,
         layout,
         collection_runs=t.collection_runs,
-        file_filter="payloads.parquet",
+        file_filter=None if parts else "payloads.parquet",
     )
     return layout
 
@@ -346,7 +356,7 @@ def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     """Materialize the star schema; return each table's name and row count."""
     t = _tables(spark, folder)
     target = new_work_dir(spark, "warehouse")
-    built = warehouse.warehouse_build(spark, _store(t), _registry(t), target)
+    built = warehouse.warehouse_build(spark, _checkpointed(_store(t)), _registry(t), target)
     counts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name, df in built.tables().items()
@@ -396,7 +406,8 @@ def _as_rows(results: dict[str, DataFrame]) -> DataFrame:
 def trend_report(spark: SparkSession, folder: str) -> DataFrame:
     """The five trend questions over one materialized star schema."""
     t = _tables(spark, folder)
-    built = warehouse.warehouse_build(spark, _store(t), _registry(t), new_work_dir(spark, "trend_report"))
+    store = _checkpointed(_store(t))
+    built = warehouse.warehouse_build(spark, store, _registry(t), new_work_dir(spark, "trend_report"))
     return _as_rows(trends.trend_report(built))
 
 
@@ -542,8 +553,27 @@ def cve_rescoring(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    """Newest publish time against newest collection time per source."""
-    return profiles.source_freshness(_store(_tables(spark, folder)))
+    """Newest publish time against the latest successful fetch per source."""
+    t = _tables(spark, folder)
+    return profiles.source_freshness(_store(t), t.payloads)
+
+
+def watchlist_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Watched domains that a run looked up nowhere."""
+    t = _tables(spark, folder)
+    return profiles.watchlist_coverage(t.payloads, t.collection_runs, watched_domains(t.watchlist_lines))
+
+
+def stored_trends(spark: SparkSession, folder: str, store: DataFrame | None = None) -> DataFrame:
+    """The five trend questions, answered from an observation table.
+
+    ``store`` is a table that :func:`collection_run` returned or left behind;
+    without one, a collection run makes it first.
+    """
+    if store is None:
+        store = collection_run(spark, folder)
+    star = warehouse.star_schema(store, _registry(_tables(spark, folder)))
+    return trends.answers(star)
 
 
 def feed_item_edits(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ size allows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,3 +108,31 @@ def trend_report(star: StarSchema) -> dict[str, DataFrame]:
         "source_tagging_activity": source_tagging_activity(star),
         "verdict_by_month": verdict_by_month(star),
     }
+
+
+def answers(star: StarSchema) -> DataFrame:
+    """The five trend questions in one table.
+
+    ``(question, period, label, total, tagged)``: a day or month, or 'all'; what
+    is counted; the count; and for the tagging activity those with a tag.
+    """
+    day = F.col("collected_date_key").cast("string")
+    month, everything = F.col("year_month"), F.lit("all")
+    columns = {
+        "volume_by_source_day": (day, "source_name", "observations", None),
+        "severity_by_month": (month, "severity", "cve_count", None),
+        "top_keywords": (everything, "tag_name", "mentions", None),
+        "source_tagging_activity": (day, "source_name", "total_observations", "tagged_observations"),
+        "verdict_by_month": (month, "verdict", "domains", None),
+    }
+    parts = [
+        result.select(
+            F.lit(question).alias("question"),
+            columns[question][0].alias("period"),
+            F.col(columns[question][1]).alias("label"),
+            F.col(columns[question][2]).cast("bigint").alias("total"),
+            (F.col(columns[question][3]) if columns[question][3] else F.lit(None)).cast("bigint").alias("tagged"),
+        )
+        for question, result in trend_report(star).items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

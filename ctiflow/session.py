@@ -29,7 +29,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from the session (``spark.checkpoint.dir``).  Only when it is unset,
     as in a local session, is a folder under the SQL warehouse directory
-    chosen and registered as the checkpoint directory.
+    chosen and registered as the checkpoint directory; a cluster, whose
+    executors can't read the driver's folders, must set it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -37,6 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
+    if not current and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not current:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         current = warehouse.rstrip("/") + "/_ctiflow_checkpoints"
@@ -52,11 +55,21 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _found(spark: SparkSession, path: str):
+    """A path's Hadoop file system and the path as that system takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system API."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _found(spark, path)
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, through Hadoop's file system API."""
+    fs, hpath = _found(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+

@@ -8,7 +8,8 @@ by ``foreachBatch``:
 3. add the batch's new payloads to the ledger and its failures to the
    quarantine;
 4. add the first record (in landing order) of every hash the store has
-   not seen;
+   not seen, or has only from a later landing: files need not arrive in
+   landing order, and the stored record it replaces is listed as such;
 5. add per-batch increments of the run statistics and the daily volume;
 6. commit: append one marker row naming the batch and this attempt.
 
@@ -43,8 +44,11 @@ from ctiflow.sources.router import errors_from_parsed, parse_payloads, records_f
 
 BATCH = "batch"
 ATTEMPT = "attempt"
+# Stored rows keep their arrival, so that an earlier landing can replace them.
+ARRIVAL = ["landed_at", "fetched_at"]
 STORE_SCHEMA = T.StructType(
     schemas.OBSERVATIONS.fields
+    + [T.StructField(c, T.TimestampType()) for c in ARRIVAL]
     + [T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())]
 )
 
@@ -65,6 +69,10 @@ class StreamLayout(StoreLayout):
     def seen(self) -> str:
         return self.path("seen_runs")
 
+    @property
+    def replaced(self) -> str:
+        return self.path("replaced_observations")
+
     @property
     def staged(self) -> str:
         return self.path("staged")
@@ -114,9 +122,18 @@ def _before(chosen: DataFrame | None, batch_id: int) -> DataFrame | None:
     return None if chosen is None else chosen.filter(F.col(BATCH) < batch_id)
 
 
+def _stored(spark: SparkSession, layout: StreamLayout, chosen: DataFrame | None) -> DataFrame | None:
+    """Observations of the chosen attempts that no earlier landing replaced."""
+    rows = _read(spark, layout.observations, chosen, STORE_SCHEMA)
+    replaced = _read(spark, layout.replaced, chosen)
+    if rows is None or replaced is None:
+        return rows
+    return rows.join(replaced, ["content_hash", "payload_id", "item_pos"], "left_anti")
+
+
 def read_stream_store(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """The store a stream maintains, as stored observations."""
-    rows = _read(spark, layout.observations, committed(spark, layout), STORE_SCHEMA)
+    rows = _stored(spark, layout, committed(spark, layout))
     if rows is None:
         return spark.createDataFrame([], schemas.OBSERVATIONS).select(*schemas.OBSERVATION_COLUMNS)
     return rows.select(*schemas.OBSERVATION_COLUMNS)
@@ -145,10 +162,18 @@ def load_micro_batch(
     _write(errors_from_parsed(parsed).dropDuplicates(["payload_id"]), layout.payload_errors, batch_id, attempt)
 
     candidates = first_records(records_from_parsed(parsed), LANDING_ORDER)
-    stored = _read(spark, layout.observations, history, STORE_SCHEMA)
+    stored = _stored(spark, layout, history)
+    if stored is not None:
+        known = stored.select("content_hash", F.struct(*LANDING_ORDER).alias("known"))
+        candidates = candidates.join(known, "content_hash", "left").where(
+            F.col("known").isNull() | (F.struct(*LANDING_ORDER) < F.col("known"))
+        )
+    columns = [*schemas.OBSERVATION_COLUMNS, *ARRIVAL]
+    _write(candidates.select(*columns), layout.observations, batch_id, attempt, ["source_name"])
     if stored is not None:
-        candidates = candidates.join(stored.select("content_hash"), "content_hash", "left_anti")
-    _write(candidates.select(*schemas.OBSERVATION_COLUMNS), layout.observations, batch_id, attempt, ["source_name"])
+        added = _added(spark, layout, batch_id, attempt).select("content_hash")
+        old = ["content_hash", "payload_id", "item_pos", "run_id", "source_name", "collected_at"]
+        _write(stored.select(*old).join(added, "content_hash"), layout.replaced, batch_id, attempt)
     _write_deltas(spark, layout, batch_id, attempt)
 
     mark = spark.createDataFrame([(batch_id, attempt)], f"{BATCH} long, {ATTEMPT} string")
@@ -156,6 +181,11 @@ def load_micro_batch(
     return attempt
 
 
+def _added(spark: SparkSession, layout: StreamLayout, batch_id: int, attempt: str) -> DataFrame:
+    path = _folder(layout.observations, batch_id, attempt)
+    return spark.read.schema(schemas.OBSERVATIONS).parquet(path)
+
+
 def _write_deltas(spark: SparkSession, layout: StreamLayout, batch_id: int, attempt: str) -> None:
     """Per-batch increments of the run statistics and the daily volume.
 
@@ -164,7 +194,11 @@ def _write_deltas(spark: SparkSession, layout: StreamLayout, batch_id: int, atte
     over the increments.
     """
     ledger = spark.read.parquet(_folder(layout.ledger, batch_id, attempt))
-    added = spark.read.schema(schemas.OBSERVATIONS).parquet(_folder(layout.observations, batch_id, attempt))
+    counted = ["run_id", "source_name", "collected_at"]
+    changes = _added(spark, layout, batch_id, attempt).select(*counted, F.lit(1).alias("change"))
+    gone = _folder(layout.replaced, batch_id, attempt)
+    if exists(spark, gone):
+        changes = changes.union(spark.read.parquet(gone).select(*counted, F.lit(-1)))
     failure_key = F.when(F.col("problem").isNotNull(), F.struct("fetched_at", "payload_id"))
     fetched = ledger.groupBy("run_id", F.col("source_name").alias("source")).agg(
         F.sum("records").cast("bigint").alias("fetched"),
@@ -172,9 +206,10 @@ def _write_deltas(spark: SparkSession, layout: StreamLayout, batch_id: int, atte
         F.min(failure_key).alias("error_key"),
         F.min_by("problem", failure_key).alias("error"),
     )
-    new = added.groupBy("run_id", F.col("source_name").alias("source")).agg(F.count(F.lit(1)).alias("new"))
+    new = changes.groupBy("run_id", F.col("source_name").alias("source")).agg(F.sum("change").alias("new"))
     _write(fetched.join(new, ["run_id", "source"], "full"), layout.stats_deltas, batch_id, attempt)
-    _write(volume_by_source_day(added), layout.volume_deltas, batch_id, attempt)
+    volume = changes.groupBy("source_name", utc_date(F.col("collected_at")).alias("collected_date_key"))
+    _write(volume.agg(F.sum("change").alias("observations")), layout.volume_deltas, batch_id, attempt)
 
 
 def stream_run_stats(spark: SparkSession, layout: StreamLayout, collection_runs: DataFrame | None) -> DataFrame:
@@ -208,14 +243,7 @@ def stream_volume(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     deltas = _read(spark, layout.volume_deltas, committed(spark, layout))
     return deltas.groupBy("source_name", "collected_date_key").agg(
         F.sum("observations").cast("bigint").alias("observations")
-    )
-
-
-def volume_by_source_day(observations: DataFrame) -> DataFrame:
-    """Observations per source and UTC collection day."""
-    return observations.groupBy(
-        "source_name", utc_date(F.col("collected_at")).alias("collected_date_key")
-    ).agg(F.count(F.lit(1)).alias("observations"))
+    ).where("observations > 0")
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
@@ -240,11 +268,13 @@ def start_ingest(
     collection_runs: DataFrame | None = None,
     file_filter: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = 16 * 1024**3,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingestion stream over Parquet payload files in ``landing_dir``.
 
-    Files are taken oldest first.  After each micro-batch the run
+    A backlog is loaded in several micro-batches, each of at most
+    ``max_files_per_trigger`` files or else ``max_bytes_per_trigger``.  After each micro-batch the run
     statistics and the daily volume are published as new table versions.
     """
     update_registry(spark, source_catalog, layout)
@@ -253,6 +283,8 @@ def start_ingest(
         reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     stream = reader.parquet(landing_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -2,7 +2,8 @@
 
 A text's k-mers are runs of words, numbered by occurrence so that repeats
 count.  Hashing deals them into buckets; each bucket selects its smallest
-k-mers, puts them back into text order and hashes them together.  Two texts
+k-mers, the first occurrences before later ones, puts them back into text order
+and hashes them together.  Two texts
 agree in a bucket only if they share its k-mers in the same order, so moving
 passages around lowers the likeness, which plain MinHash would miss.
 

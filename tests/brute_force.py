@@ -92,7 +92,6 @@ def feed_records(body):
         title = (text("title") or "").strip()
         summary = (text("description") or "").strip()
         link = text("link")
-        link = link.strip() if link is not None else None
         guid = (text("guid") or "").strip()
         tags = [k for k in KEYWORDS if k in (title + " " + summary).lower()]
         out.append(dict(item_pos=pos, title=title, url=link, summary=summary,
@@ -152,26 +151,21 @@ def reputation_record(body, domain):
                  published_at=None, external_id=domain, tags=[verdict])]
 
 
-HOST = re.compile(r"[a-z0-9-]+")
+LABEL = r"(?!-)[a-z0-9-]+(?<!-)"
+HOSTNAME = re.compile(rf"{LABEL}(?:\.{LABEL})+")
 
 
 def hosts(body, domain):
-    if not body or not body.lstrip().startswith("["):
-        return None
+    """Valid names at or under the domain; None unless the body is a JSON array."""
     try:
-        certs = json.loads(body)
+        certificates = json.loads(body or "")
     except ValueError:
         return None
-    found = set()
-    for c in certs:
-        for name in (c.get("name_value") or "").split("\n"):
-            n = name.strip().lower().lstrip("*.")
-            if not (n == domain or n.endswith("." + domain)):
-                continue
-            labels = n.split(".")
-            if len(labels) >= 2 and all(HOST.fullmatch(x) and x[0] != "-" and x[-1] != "-" for x in labels):
-                found.add(n)
-    return sorted(found)
+    if not isinstance(certificates, list):
+        return None
+    names = [c.get("name_value") or "" for c in certificates if isinstance(c, dict)]
+    cleaned = {re.sub(r"^[*.]+", "", n.strip().lower()) for n in "\n".join(names).split("\n")}
+    return sorted(n for n in cleaned if HOSTNAME.fullmatch(n) and f".{n}".endswith(f".{domain}"))
 
 
 def subdomain_records(body, domain):

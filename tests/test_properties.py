@@ -49,20 +49,14 @@ def test_no_window_or_single_partition_exchange(spark, data_dir):
 
 
 def test_star_schema_queryable_with_sql(spark, data_dir):
-    from ctiflow.plans import trends, warehouse
+    from ctiflow.plans import warehouse
 
     folder = os.path.join(data_dir, "sf0.01")
     t = jobs._tables(spark, folder)
-    star = warehouse.star_schema(jobs._store(t), jobs._registry(t)).register()
-    by_sql = spark.sql(
-        """
-        SELECT d.year_month, f.tag_key AS severity, count(*) AS cve_count
-        FROM fact_observation_tags f
-        JOIN dim_tag t ON t.tag_key = f.tag_key AND t.tag_category = 'severity'
-        JOIN dim_date d ON d.date_key = f.published_date_key
-        GROUP BY d.year_month, f.tag_key
-        ORDER BY d.year_month, severity
-        """
-    )
-    assert [tuple(r) for r in by_sql.collect()] == [tuple(r) for r in trends.severity_by_month(star).collect()]
-    assert spark.sql("SELECT count(*) FROM v_observations_tagged").first()[0] == star.observations_tagged.count()
+    store = jobs._store(t)
+    warehouse.star_schema(store, jobs._registry(t)).register()
+    untagged = {r[0] for r in spark.sql("SELECT content_hash FROM fact_observations WHERE tag_count = 0").collect()}
+    bridge = spark.sql("SELECT content_hash, count(*) FROM fact_observation_tags GROUP BY 1").collect()
+    rows = store.select("content_hash", "tags").collect()
+    assert untagged == {r["content_hash"] for r in rows if not r["tags"]}
+    assert dict(map(tuple, bridge)) == {r["content_hash"]: len(r["tags"]) for r in rows if r["tags"]}

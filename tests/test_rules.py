@@ -1,6 +1,7 @@
 """Rule-level checks on small rows built here, odd cases included."""
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import functions as F
 
@@ -70,13 +71,13 @@ def test_strip_unicode(spark):
 
 def test_content_hash_vectors(spark):
     df = spark.createDataFrame(
-        [("test_source", "story-123", "t", None), ("test_source", "", "Story A", "https://example.com/a"),
-         ("test_source", None, "Story A", "https://example.com/a")],
+        [("test_source", "story-123", "t", None), ("wire", "", "Bridge closed", "https://news.test/b"),
+         ("wire", None, "Bridge closed", "https://news.test/b")],
         "s string, e string, t string, u string",
     )
     got = [r[0] for r in df.select(content_hash(F.col("s"), F.col("e"), F.col("t"), F.col("u"))).collect()]
     assert got[0] == "9c4d16b04e6a3a998db6ff3273e69b4a570c5950e85a1a579d4da2957bf30b0b"
-    assert got[1] == got[2] == "e3500db2acf950fd8c6644cc8c9ec9d68040650e92cfd554899e10c17080c35c"
+    assert got[1] == got[2] == hashlib.sha256(b"wire|Bridge closed|https://news.test/b").hexdigest()
 
 
 def test_cve_rules(spark):

@@ -212,15 +212,22 @@ def linked_blocks(members: DataFrame, bagged: DataFrame, least: float) -> DataFr
         column = np.cumsum(count > 1) - 1
         use = (count > 1)[place]
         owner, column = owner[use], column[place[use]]
-        shared = np.zeros((len(nodes), len(nodes)), np.float32)
         order = np.argsort(column, kind="stable")
         owner, column = owner[order], column[order]
+        shared = np.zeros((len(nodes), len(nodes)), np.float32)
+        # Rows are taken some at a time, so no other array is as large as this.
+        rows = [slice(at, at + 250) for at in range(0, len(nodes), 250)]
         for low in range(0, int(column[-1]) + 1 if len(column) else 0, SLAB):
             at, to = np.searchsorted(column, (low, low + SLAB))
             slab = np.zeros((len(nodes), SLAB), np.float32)
             slab[owner[at:to], column[at:to] - low] = 1
-            shared += slab @ slab.T
-        alike = shared >= least * (sizes[:, None] + sizes[None, :] - shared)
+            for some in rows:
+                shared[some] += slab[some] @ slab.T
+        alike = np.empty(shared.shape, bool)
+        for some in rows:
+            total = sizes[some, None] + sizes[None, :] - shared[some]
+            alike[some] = shared[some] >= least * total
+        del shared
         np.fill_diagonal(alike, True)
         # Each text takes the smallest id among those alike, until none changes.
         root = nodes

@@ -55,8 +55,8 @@ def test_star_schema_queryable_with_sql(spark, data_dir):
     t = jobs._tables(spark, folder)
     store = jobs._store(t)
     warehouse.star_schema(store, jobs._registry(t)).register()
-    untagged = {r[0] for r in spark.sql("SELECT content_hash FROM fact_observations WHERE tag_count = 0").collect()}
-    bridge = spark.sql("SELECT content_hash, count(*) FROM fact_observation_tags GROUP BY 1").collect()
+    untagged = {r[0] for r in spark.sql("SELECT observation_key FROM fact_observations WHERE tag_count = 0").collect()}
+    bridge = spark.sql("SELECT observation_key, count(*) FROM fact_observation_tags GROUP BY 1").collect()
     rows = store.select("content_hash", "tags").collect()
     assert untagged == {r["content_hash"] for r in rows if not r["tags"]}
     assert dict(map(tuple, bridge)) == {r["content_hash"]: len(r["tags"]) for r in rows if r["tags"]}

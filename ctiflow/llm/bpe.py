@@ -355,8 +355,8 @@ class Encoder:
     ``by_trie`` chooses how new words are encoded; the ids are the same.
     """
 
-    def __init__(self, path: str, by_trie: bool = True):
-        self.vocabulary = Vocabulary(path)
+    def __init__(self, path: str, by_trie: bool = True, remembered: int = REMEMBERED_WORDS):
+        self.vocabulary, self.remembered = Vocabulary(path), remembered
         self.encode_words = (
             self.vocabulary.encode_words if by_trie else self.vocabulary.merge_words
         )
@@ -374,7 +374,7 @@ class Encoder:
         yield from self._encode_block(block)
 
     def _encode_block(self, block: list[list[str]]) -> Iterator[np.ndarray]:
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.known) > self.remembered:
             self.known.clear()
         known, keep = self.known, not self.vocabulary.drops_spaces
         # The first word of a text has no space before it.
@@ -427,9 +427,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str, by_trie: bool = True) -> Encoder:
+def encoder(path: str, by_trie: bool = True, remembered: int = REMEMBERED_WORDS) -> Encoder:
     """One encoder for each process, so that its tasks share known words."""
-    return Encoder(path, by_trie)
+    return Encoder(path, by_trie, remembered)
 
 
 @lru_cache(maxsize=2)
@@ -437,16 +437,25 @@ def decoder(path: str) -> Decoder:
     return Decoder(path)
 
 
-def encode(text: Column, path: str) -> Column:
+def parts(batches: Iterator[pa.Array], size: int = 1000) -> Iterator[pa.Array]:
+    """Batches cut smaller, as ids and decoded texts take far more memory."""
+    for batch in batches:
+        for at in range(0, len(batch), size):
+            yield batch[at : at + size]
+
+
+def encode(text: Column, path: str, remembered: int = 250_000) -> Column:
     """The token ids of a text by the tokenizer file at ``path``.
 
-    The file must exist on every machine.  Null texts give no ids.
+    The file must exist on every machine.  Null texts give no ids.  Each Python
+    worker keeps up to ``remembered`` words with their ids; other workers may
+    run beside it to use the ids, so it is fewer than memory would hold.
     """
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = encoder(path)
-        for batch in batches:
+        own = encoder(path, remembered=remembered)
+        for batch in parts(batches):
             arrays = list(own.encode(s.as_py() for s in batch))
             offsets = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
             values = np.concatenate([*arrays, np.empty(0, np.int32)])
@@ -465,7 +474,7 @@ def decode(ids: Column, path: str) -> Column:
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoded = decoder(path).decode
-        for batch in batches:
+        for batch in parts(batches):
             yield pa.array(
                 (decoded(s.values.to_numpy()) if s.is_valid else None for s in batch), pa.string()
             )

@@ -27,7 +27,10 @@ CONTROL = re.compile(r"([<\[])(\\*)(/?(?:s>|INST\]))")
 ESCAPED = re.compile(r"([<\[])\\(\\*)(/?(?:s>|INST\]))")
 TURN = re.compile(r"<s>\[INST\](.*?)\[/INST\](.*?)</s>", re.S)
 
-WINDOWS = "conversation long, window long, text string, first_new long, targets array<struct<start:long,end:long>>"
+WINDOWS = (
+    "conversation long, window long, text string, first_new long, "
+    "targets array<struct<start:long,end:long>>"
+)
 
 
 def escape(text: str) -> str:

@@ -218,21 +218,54 @@ def padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 # Words and names that mark what surrounds an article on invented training pages.
 FURNITURE = {
-    "menu": ("nav|ul.menu|div#navigation|div.navbar|div.breadcrumbs|div.links", "home about news contact login search archive products next previous tags topics"),
-    "header": ("header|div#header|div.masthead|div.top-bar|div.site-title", "welcome to the official site of our daily journal sign in subscribe"),
-    "footer": ("footer|div#footer|div.copyright|div.bottom|div.colophon", "© copyright all rights reserved terms privacy imprint powered by ·"),
-    "sidebar": ("aside|div.sidebar|div#secondary|div.widget|div.related|section.recommended", "popular posts related articles recent most read categories follow us"),
-    "notice": ("div.cookie-notice|div#gdpr|div.alert|div.banner|div.popup|div.consent|div.notice", "we use cookies to improve your experience accept privacy policy please enable javascript"),
-    "advert": ("div.ad|div.ads|div.advert|aside.sponsored|div#advertisement|div.promo|ins.adsbygoogle", "advertisement sponsored buy now offer sale free shipping discount"),
-    "form": ("form|form.search|div.newsletter|form#subscribe|div.login-form", "enter your email address subscribe submit name password search"),
-    "comments": ("section.comments|div#comments|div.comment-list|ol.commentlist|div.disqus|div.reader-comments|div.replies", "reply says comment posted by i think thanks for this great article agree"),
-}
-MAIN = "article|main|div.content|div#main|div.post-body|div.entry-content|section.story|div.article-text|td|div"
+    "menu": (
+        "nav|ul.menu|div#navigation|div.navbar|div.breadcrumbs|div.links",
+        "home about news contact login search archive products next previous tags "
+        "topics",
+    ),
+    "header": (
+        "header|div#header|div.masthead|div.top-bar|div.site-title",
+        "welcome to the official site of our daily journal sign in subscribe",
+    ),
+    "footer": (
+        "footer|div#footer|div.copyright|div.bottom|div.colophon",
+        "© copyright all rights reserved terms privacy imprint powered by ·",
+    ),
+    "sidebar": (
+        "aside|div.sidebar|div#secondary|div.widget|div.related|section.recommended",
+        "popular posts related articles recent most read categories follow us",
+    ),
+    "notice": (
+        "div.cookie-notice|div#gdpr|div.alert|div.banner|div.popup|div.consent|"
+        "div.notice",
+        "we use cookies to improve your experience accept privacy policy please enable "
+        "javascript",
+    ),
+    "advert": (
+        "div.ad|div.ads|div.advert|aside.sponsored|div#advertisement|div.promo|"
+        "ins.adsbygoogle",
+        "advertisement sponsored buy now offer sale free shipping discount",
+    ),
+    "form": (
+        "form|form.search|div.newsletter|form#subscribe|div.login-form",
+        "enter your email address subscribe submit name password search",
+    ),
+    "comments": (
+        "section.comments|div#comments|div.comment-list|ol.commentlist|div.disqus|"
+        "div.reader-comments|div.replies",
+        "reply says comment posted by i think thanks for this great article agree",
+    ),
+}
+MAIN = (
+    "article|main|div.content|div#main|div.post-body|div.entry-content|section.story|"
+    "div.article-text|td|div|div.col-main|div.primary|div.body|div.text|section|div.post|div#article"
+)
+WRAPPERS = ("div", "div class='wrap'", "div class='container'", "div class='row'", "div id='page'")
 
 
 SYLLABLES = [
     a + b
-    for a in ("", *"bcdfghlmnprstvwz", "th", "sch", "é") 
+    for a in ("", *"bcdfghlmnprstvwz", "th", "sch", "é")
     for b in ("a", "e", "i", "on", "er", "ung", "ó")
 ]
 INVENTED_WORDS = [
@@ -281,14 +314,23 @@ def invented_page(rng: random.Random) -> tuple[str, list[bool]]:
     for kind in before:
         furniture(kind)
     start, end = tag(MAIN)
-    wrapped = rng.random() < 0.3
-    html.append(("<div class='wrap'>" if wrapped else "") + start)
+    # Wrappers that say nothing, around the article or the whole page.
+    around = rng.choices(WRAPPERS, k=rng.choice((0, 0, 0, 1, 1, 2, 3)))
+    whole_page = rng.random() < 0.5
+    html.insert(0 if whole_page else len(html), "".join(f"<{w}>" for w in around))
+    html.append(start)
     if rng.random() < 0.7:
         html.append(f"<h1>{words(rng.randint(2, 14))}</h1>")
         labels.append(True)
     for _ in range(rng.choice((1, 1, 2, 3, 5, 8, 14))):
-        inner = rng.choice(("p",) * 8 + ("h2", "li", "blockquote", "pre", "div"))
-        n = rng.randint(1, 8) if inner in ("h2", "li") or rng.random() < 0.15 else rng.randint(10, 120)
+        inner = rng.choice(("p",) * 8 + ("h2", "list", "blockquote", "pre", "div", "div"))
+        if inner == "list":
+            outer, inner = rng.choice((("ul", "li"), ("ol", "li"), ("table", "td"), ("dl", "dd")))
+            items = [words(rng.randint(1, rng.choice((4, 30)))) for _ in range(rng.randint(1, 6))]
+            html.append(f"<{outer}>{''.join(f'<{inner}>{x}</{inner}>' for x in items)}</{outer}>")
+            labels.extend([True] * len(items))
+            continue
+        n = rng.randint(1, 8) if inner == "h2" or rng.random() < 0.15 else rng.randint(10, 120)
         text = words(n)
         if rng.random() < 0.15:
             text = f"<a href='/y'>{text[: n // 2 + 1]}</a>{text[n // 2 + 1 :]}"
@@ -298,14 +340,15 @@ def invented_page(rng: random.Random) -> tuple[str, list[bool]]:
             furniture(rng.choice(("advert", "sidebar", "form", "notice")))
     if rng.random() < 0.2:
         furniture("comments")
-    html.append(end + ("</div>" if wrapped else ""))
+    html.append(end + ("" if whole_page else "</div>" * len(around)))
     for kind in after:
         furniture(kind)
+    html.append("</div>" * len(around) if whole_page else "")
     return "".join(html), labels
 
 
 @lru_cache(maxsize=2)
-def trained(pages: int = 4000, steps: int = 600, seed: int = 1) -> Labeller:
+def trained(pages: int = 4000, steps: int = 900, seed: int = 1) -> Labeller:
     """The labeller after training on ``pages`` invented pages.
 
     The same arguments always give the same model; it does not depend on the

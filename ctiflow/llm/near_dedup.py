@@ -323,7 +323,8 @@ def near_copies(
                 .select(F.col("node").alias("a"), "b")
                 .distinct()
             )
-            links = links.union(stored(linked_blocks(members.where(F.col("n") > SMALL_GROUP), bagged, least)))
+            large = members.where(F.col("n") > SMALL_GROUP)
+            links = links.union(stored(linked_blocks(large, bagged, least)))
         found = stored(similar(pairs, bagged, least))
         links = found if links is None else links.union(found)
         roots = components(links)

@@ -46,6 +46,14 @@ def test_article_without_its_surroundings(model):
     assert main_texts([page, None, ""], model) == [expected, "", ""]
 
 
+def test_lists_and_pages_without_telling_tags(model):
+    lists = f"<nav><a href=/>Home</a></nav><article><p>{PROSE}</p><ul><li>point one<li>point two</ul></article>"
+    plain = f"""<div><a href=/>Home</a> <a href=/b>Blog</a></div><div class="row"><div class="col-main">
+    <h2>The river rose</h2><div>{PROSE}</div><div>{PROSE}</div></div></div><div class="foot">Copyright</div>"""
+    expected = [f"{PROSE}\npoint one\npoint two", f"The river rose\n{PROSE}\n{PROSE}"]
+    assert main_texts([lists, plain], model) == expected
+
+
 def test_column(spark):
     page = f"<nav><a href=/>Home</a></nav><article><p>{PROSE}</p><p>{PROSE}</p></article>"
     df = spark.createDataFrame([(page,), (None,), ("",), ("<![odd[ x ]]>",)], "html string")

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text hashed at once; a longer text is taken alone.
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 500_000
 
 SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True

@@ -27,7 +27,9 @@ from .hashing import OF_WORDS, chunks, hashed_words
 WINDOW = 13  # words that must repeat
 ANCHOR = 5  # words in an anchor
 # Bytes of text whose blocks one task indexes.
-INDEX_BYTES = 12_000_000
+INDEX_BYTES = 8_000_000
+# Documents whose blocks a task holds before it sends them to the index.
+HELD_DOCUMENTS = 1500
 
 BLOCKS = T.StructType(
     [
@@ -139,8 +141,9 @@ def index_blocks(parts: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if (out := of_batch(batch)) is not None:
-                yield out
+            for at in range(0, batch.num_rows, HELD_DOCUMENTS):
+                if (out := of_batch(batch.slice(at, HELD_DOCUMENTS))) is not None:
+                    yield out
 
     return run
 

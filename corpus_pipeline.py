@@ -52,7 +52,7 @@ def live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of the documents, packed into sequences."""
+    """Token ids of the documents in pieces, packed into sequences."""
     return queries.pack_documents(docs)
 
 

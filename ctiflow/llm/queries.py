@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from ctiflow.session import new_work_dir
 
 from . import bpe, html_text, near_dedup, packing, quality, secrets, substring_dedup, warc
-from .common import text_or_empty, words_of
+from .common import text_or_empty, words_of, written
+
+# The tokenizer file whose ids training sequences hold.
+TRAINING_TOKENIZER = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,16 +55,28 @@ def secret_ownership(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as token pieces in as few sequences as possible."""
-    return pack_documents(_table(spark, folder, "documents"))
+    """The place of every document's token pieces in as few sequences as
+    possible, each with a checksum of its ids."""
+    pieces = packing.cut(_table(spark, folder, "documents"), _tokenizer(TRAINING_TOKENIZER))
+    return packing.pack(
+        pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    )
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Token pieces of documents, each with a checksum of its ids and its place."""
-    pieces = packing.cut(docs, _tokenizer("word_bpe_49k.json"))
-    return packing.pack(
-        pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    """Token pieces of documents with their ids, packed into sequences.
+
+    A sequence is the ids of its pieces, one after another by ``offset``.
+    """
+    # Only lengths take part in the packing, which moves its rows several times.
+    pieces = written(
+        packing.cut(docs, _tokenizer(TRAINING_TOKENIZER)).withColumn(
+            "row", F.monotonically_increasing_id()
+        ),
+        "pieces",
     )
+    places = written(packing.pack(pieces.select("row", "length")).drop("length"), "places")
+    return pieces.join(places, "row").drop("row")
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:

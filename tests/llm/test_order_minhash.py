@@ -31,6 +31,22 @@ def test_occurrences_count(spark):
     assert once == 1.0 and often < 1.0
 
 
+def test_order_counts_in_short_texts(spark):
+    pairs = []
+    for i in range(30):
+        w = sentence(1000 * i, 40).split()
+        pairs.append((" ".join(w), " ".join(w[20:] + w[:20])))
+    # Of 38 runs 36 are shared, and about half of their pairs keep their order.
+    assert 0.3 < sum(alike(spark, pairs)) / len(pairs) < 0.5
+
+
+def test_every_repeat_counts(spark):
+    passages = [sentence(1000 * i, 100) + " " for i in range(20)]
+    found = alike(spark, [(p * 2, p * 10) for p in passages])
+    # A fifth of the numbered runs is shared, so a 25th of their pairs.
+    assert sum(found) / len(found) < 0.1
+
+
 def test_odd_texts(spark):
     texts = [t or "" for t in ODD]
     assert alike(spark, [(t, t) for t in texts]) == [1.0] * len(texts)

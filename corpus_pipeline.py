@@ -4,6 +4,9 @@ Each stage takes the documents that the one before left, and what it decides
 takes effect: documents go, passages and secrets are cut out.  ``run`` writes
 the result of every stage, so a failed run loses one stage at most and later
 ones read files instead of repeating work.
+
+Rows without a ``doc_id`` are known by their text and count as later than all
+others.  Repeated rows count as copies, of which one stays.
 """
 
 from __future__ import annotations
@@ -23,6 +26,26 @@ def _with_text(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """docs with ``row_key``: the id, or for rows without one a hash of the text
+    above the usual ids."""
+    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    return docs.withColumn("row_key", F.coalesce(F.col("doc_id").cast("long"), by_text))
+
+
+def _without_repeated_rows(keyed: DataFrame) -> DataFrame:
+    """One row for each key and text.  Only rows whose key repeats are shuffled."""
+    repeated = written(
+        keyed.groupBy("row_key").count().where("count > 1").select("row_key"), "repeated"
+    )
+    if repeated.isEmpty():
+        return keyed
+    single = keyed.join(repeated, "row_key", "left_anti")
+    return single.unionByName(
+        keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key", "text"])
+    )
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without documents that fail the quality rules or come from rejected hosts."""
     return quality.keep_good(docs)
@@ -30,24 +53,29 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near copies, that with the smallest id."""
-    classes = near_dedup.near_copies(docs)
-    extra = written(classes.where("doc != root").select(F.col("doc").alias("doc_id")), "extra")
-    return docs.join(extra, "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    classes = near_dedup.near_copies(keyed, key="row_key")
+    extra = written(classes.where("doc != root").select(F.col("doc").alias("row_key")), "extra")
+    kept = _without_repeated_rows(keyed).join(extra, "row_key", "left_anti")
+    return kept.select(*docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones have."""
-    return _with_text(substring_dedup.remove_repeats(docs))
+    shorter = substring_dedup.remove_repeats(_keyed(docs), key="row_key")
+    return _with_text(shorter.select(*docs.columns))
 
 
 def live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with live secrets masked; widely copied examples stay."""
     live = F.filter("spans", lambda s: s["live"]).alias("spans")
-    found = written(secrets.scan(docs).select("doc_id", live).where(F.size("spans") > 0), "secrets")
+    keyed = _keyed(docs)
+    scanned = secrets.scan(keyed, carry=("row_key",))
+    found = written(scanned.select("row_key", live).where(F.size("spans") > 0), "secrets")
     masked = F.when(F.col("spans").isNull(), F.col("text")).otherwise(
         secrets.redact(F.col("text"), F.col("spans"))
     )
-    joined = docs.join(found.dropDuplicates(["doc_id"]), "doc_id", "left")
+    joined = keyed.join(found.dropDuplicates(["row_key"]), "row_key", "left")
     return _with_text(joined.withColumn("text", masked).select(*docs.columns))
 
 

@@ -34,3 +34,32 @@ def test_sequences_hold_the_ids_of_all_texts(spark, documents, tokenizer_dir):
     assert {d: sum((x for _, x in sorted(p)), []) for d, p in found.items()} == {
         i: x for i, x in ids.items() if i != 3
     }
+
+
+def test_repeated_rows_and_rows_without_an_id(spark):
+    shared = sentence(500, 20)
+    # A made-up credential.
+    secret = "password = Zq83hTnv62LmXw"
+    rows = [
+        (1, sentence(0, 60)),
+        (1, sentence(0, 60)),
+        (2, f"{sentence(100, 40)} {shared}"),
+        (None, sentence(0, 60)),
+        (None, f"{shared} {sentence(200, 40)} {secret}"),
+        (None, f"{shared} {sentence(200, 40)} {secret}"),
+    ]
+    docs = spark.createDataFrame(
+        [(i, t, "en", "host") for i, t in rows], "doc_id long, text string, lang string, source string"
+    )
+
+    def left(docs):
+        return sorted(((r.doc_id or 0, r.text.strip()) for r in docs.collect()))
+
+    single = corpus_pipeline.near_duplicates(spark, docs, "")
+    assert left(single) == [(0, rows[4][1]), (1, rows[0][1]), (2, rows[2][1])]
+    shorter = corpus_pipeline.repeated_passages(spark, single, "")
+    assert left(shorter) == [
+        (0, f"{sentence(200, 40)} {secret}"), (1, rows[0][1]), (2, rows[2][1])
+    ]
+    masked = dict(left(corpus_pipeline.live_secrets(spark, shorter, "")))
+    assert masked[0] == f"{sentence(200, 40)} [SECRET]"

@@ -1,13 +1,10 @@
 """Removal of passages that an earlier document already has.
 
-This is relative Lempel-Ziv parsing with the corpus as its own reference.  Each
-text is cut into reference blocks at anchors: of the short word runs inside a
-window, the one with the smallest hash.  Equal windows have the same anchor, so
-one block index for each range of anchors finds every match.  A document is
-parsed against the blocks of all earlier ones: windows that match one after
-another make a factor, and the windows at a factor's boundaries, which may
-continue in another block, are looked up on their own.  A factor of a window or
-more is a duplicate.
+Every run of ``WINDOW`` words is hashed and looked up in an index of all
+documents' windows.  Each text is cut into blocks at anchors: of the short word
+runs inside a window, the one with the smallest hash.  Equal windows have the same
+anchor, so one index for each range of anchors finds every match.  Windows of a
+block that match one after another make a factor, and each factor is a duplicate.
 """
 
 from __future__ import annotations

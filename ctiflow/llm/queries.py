@@ -14,7 +14,19 @@ from pyspark.sql import functions as F
 
 from ctiflow.session import new_work_dir
 
-from . import bpe, html_text, near_dedup, packing, quality, secrets, substring_dedup, warc
+from . import (
+    bpe,
+    exact_dedup,
+    html_text,
+    near_dedup,
+    packing,
+    periodic,
+    prefix_trie,
+    quality,
+    secrets,
+    substring_dedup,
+    warc,
+)
 from .common import text_or_empty, words_of, written
 
 # The tokenizer file whose ids training sequences hold.
@@ -141,3 +153,43 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("page_id", "url", html_text.main_text(F.col("html")).alias("text")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The document that stays for every one, and how many have its text."""
+    return exact_dedup.deduplicate(spark, f"{folder}/documents.parquet").select(
+        F.col("id").alias("doc_id"),
+        "keep_id",
+        F.col("copies").alias("group_size"),
+        "kept",
+        F.lower(F.hex("digest")).alias("text_sha256"),
+    )
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, and digests of all its runs and
+    of the text that is left without repeats."""
+    found = periodic.periodic_runs(docs).withColumnRenamed("id", "doc_id")
+    longest = F.array_min(
+        F.transform("runs", lambda r: F.struct((-r["length"]).alias("shorter"), r["start"], r["period"]))
+    )
+    line = F.transform(
+        "runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    )
+    length = -F.col("longest.shorter")
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        length.alias("length"),
+        F.col("longest.period").alias("period"),
+        F.floor(1000 * length / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def trie_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The openings that conversations share, with a digest of those that end there."""
+    nodes = prefix_trie.prefix_trie(turns, conversations)
+    return nodes.withColumn("ends", F.sha2("ends", 256)).withColumnRenamed("ends", "ends_sha256")

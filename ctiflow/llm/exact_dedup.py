@@ -159,7 +159,7 @@ def deduplicate(
     """
     store = store or new_work_dir(spark, "exact-copies")
     follow(spark, path, store, text, key, digest, files_per_trigger)
-    entries = entries_of(spark, store)
+    entries = written(entries_of(spark, store), "latest-entries")
     docs = spark.read.parquet(path)
     docs = docs.select(
         located(docs, key).alias("here"), digest(content(text)).alias("digest"), content(text).alias("content")

@@ -19,7 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctiflow.functions.dates import utc_date_key as _utc_date_key
-from ctiflow.operators import load, profiles, quality, registry, stats, tags
+from ctiflow.operators import candidates, history, lags, load, outages, profiles, quality, registry
+from ctiflow.operators import certificates as issued
+from ctiflow.operators import stats, tags, temporal, verdicts
+from ctiflow.operators.increments import Increments
 from ctiflow.operators.observations import dedupe_observations as _dedupe
 from ctiflow.operators.observations import first_records, record_hashes, with_content_hash
 from ctiflow.plans import reports, trends, warehouse
@@ -28,7 +31,7 @@ from ctiflow.session import checkpoint_root, configure, is_folder, new_work_dir
 from ctiflow.sources import certificates, feeds, listings, reputation, router, vulnerabilities
 from ctiflow.sources.tables import Tables
 from ctiflow.sources.watchlist import watched_domains, watchlist_domains as _watchlist_domains
-from ctiflow.streaming import ingest
+from ctiflow.streaming import ingest, lookups
 
 DEFAULT_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -579,3 +582,119 @@ def stored_trends(spark: SparkSession, folder: str, store: DataFrame | None = No
 def feed_item_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Versions of feed items that were edited between fetches."""
     return profiles.feed_item_edits(_records(_tables(spark, folder), [feeds.NORMALIZER]))
+
+
+# --- history, alerts and gaps -----------------------------------------------
+
+
+def _increments(spark: SparkSession, name: str) -> Increments:
+    return Increments(spark, new_work_dir(spark, name))
+
+
+def observation_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every observation with the time in which it was current."""
+    tables = _increments(spark, "observation_history")
+    history.extend_history(tables, _records(_tables(spark, folder), distinct=False))
+    return history.read_history(tables)
+
+
+def domain_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream all lookups; return those that made a watched domain's verdict worse."""
+    t = _tables(spark, folder)
+    tables = _increments(spark, "domain_alerts")
+    lookups.follow_payloads(spark, t.path("payloads"), tables, lookups.take_lookups(watched_domains(t.watchlist_lines)))
+    return lookups.read_alerts(tables)
+
+
+def hourly_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream all payloads; return how many failed by source and hour."""
+    t = _tables(spark, folder)
+    tables = _increments(spark, "hourly_failure_rates")
+    lookups.follow_payloads(spark, t.path("payloads"), tables, lookups.take_fetches(t.watchlist_lines))
+    return lookups.read_failure_rates(tables)
+
+
+def source_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Series of runs in which every fetch of a source failed."""
+    t = _tables(spark, folder)
+    parsed = router.parse_payloads(t.payloads, t.watchlist_lines)
+    fetches = parsed.select("payload_id", "run_id", "source_name", "fetched_at", "problem")
+    return outages.source_outages(fetches.dropDuplicates(["payload_id"]))
+
+
+def cve_paging_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Results of each run's CVE queries that were never fetched."""
+    return outages.cve_paging_gaps(_tables(spark, folder).payloads)
+
+
+def _watched(t: Tables) -> DataFrame:
+    return watched_domains(t.watchlist_lines)
+
+
+def watchlist_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts outside the watchlist that certificates of watched domains name."""
+    t = _tables(spark, folder)
+    return candidates.watchlist_candidates(t.payloads, _watched(t))
+
+
+def lookalike_domains(spark: SparkSession, folder: str, max_distance: int = 3) -> DataFrame:
+    """Names in certificates that are a few characters away from a watched domain."""
+    t = _tables(spark, folder)
+    found = _checkpointed(candidates.watchlist_candidates(t.payloads, _watched(t)).select("hostname", "first_seen_at"))
+    return candidates.lookalike_domains(found, _watched(t), max_distance)
+
+
+def verdict_at_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict in force when each host of a watched domain was first seen."""
+    t = _tables(spark, folder)
+    hosts = first_records(_records(t, [certificates.NORMALIZER], distinct=False)).select(
+        "payload_id", F.col("external_id").alias("hostname"), F.col("fetched_at").alias("discovered_at")
+    )
+    searches = (
+        t.payloads.where(F.col("source_name") == certificates.SOURCE)
+        .select("payload_id", F.col("request_key").alias("domain"))
+        .distinct()
+    )
+    found = verdicts.lookups(t.payloads, _watched(t)).withColumn("verdict_at", F.col("fetched_at"))
+    return temporal.asof_join(
+        hosts.join(searches, "payload_id").select("hostname", "domain", "discovered_at"),
+        found,
+        "domain",
+        "discovered_at",
+        verdicts.LOOKUP_ORDER,
+        ["verdict", "verdict_at"],
+    )
+
+
+def indicator_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Periods in which watched domains were malicious, also written as STIX bundles.
+
+    The bundles are text files below ``target``, one JSON document a line.
+    """
+    t = _tables(spark, folder)
+    periods = _checkpointed(verdicts.indicators(verdicts.lookups(t.payloads, _watched(t))))
+    verdicts.stix_bundles(periods).write.text(target or new_work_dir(spark, "indicators"))
+    return periods
+
+
+def malicious_certificates(spark: SparkSession, folder: str) -> DataFrame:
+    """Certificates that were valid while their watched domain was malicious."""
+    t = _tables(spark, folder)
+    periods = _checkpointed(verdicts.indicators(verdicts.lookups(t.payloads, _watched(t))))
+    found = certificates.certificates(t.payloads).join(_watched(t), "domain", "left_semi")
+    return issued.malicious_certificates(_checkpointed(found.drop("name_value").distinct()), periods)
+
+
+def certificate_expiry(spark: SparkSession, folder: str) -> DataFrame:
+    """When the last certificate of each watched host runs out."""
+    t = _tables(spark, folder)
+    hosts = _records(t, [certificates.NORMALIZER], distinct=False).select(F.col("external_id").alias("hostname"))
+    return issued.certificate_expiry(hosts.distinct(), certificates.certificates(t.payloads))
+
+
+def publish_lag_trend(spark: SparkSession, folder: str, run_ids: list[int] | None = None) -> DataFrame:
+    """Publication delays by source and month, from stored summaries of each run."""
+    load = _increments(spark, "publish_lags").begin()
+    load.write("lags", lags.lag_summaries(_store(_tables(spark, folder))))
+    load.commit()
+    return lags.lag_trend(load.tables.read("lags"), run_ids)

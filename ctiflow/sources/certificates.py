@@ -66,6 +66,35 @@ def ct_hostnames(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _utc(text: Column) -> Column:
+    """A certificate's time, 'yyyy-MM-ddTHH:mm:ss' in UTC; null if it is no such time."""
+    written = F.when(text.rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"), text)
+    return F.try_to_timestamp(F.concat(written, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
+
+
+def certificates(payloads: DataFrame) -> DataFrame:
+    """The certificates of all usable responses, as often as they come back.
+
+    ``(payload_id, domain, certificate_id, not_before, not_after, name_value)``; what is
+    no whole number or time is null.
+    """
+    elements = F.from_json(common.json_root(F.col("body"), "["), "array<string>")
+    read = F.from_json("element", "id long, not_before string, not_after string, name_value string")
+    return (
+        payloads.filter((F.col("source_name") == SOURCE) & (F.col("status") == 200) & F.col("error").isNull())
+        .select("payload_id", F.col("request_key").alias("domain"), F.explode(elements).alias("element"))
+        .select("payload_id", "domain", read.alias("read"))
+        .select(
+            "payload_id",
+            "domain",
+            F.col("read.id").alias("certificate_id"),
+            _utc(F.col("read.not_before")).alias("not_before"),
+            _utc(F.col("read.not_after")).alias("not_after"),
+            "read.name_value",
+        )
+    )
+
+
 # DuckDB SQL stating what ct_hostnames returns, over a view of the payloads;
 # used as a test oracle.  The strip class is Python's whitespace.
 CT_HOSTNAMES_SQL = r"""WITH responses AS (

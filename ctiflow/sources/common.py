@@ -121,15 +121,16 @@ def json_root(body: Column, opening: str) -> Column:
     """The body if it is one JSON value that starts with ``opening``, else NULL.
 
     Only the syntax counts, not the types of fields.  Read as the element of an
-    array, the body can't have anything after its end.
+    array, the body can't have anything after its end.  The body's own first
+    character tells an object from a string that looks like one.
     """
+    begins = F.startswith(F.ltrim(body, F.lit(" \t\n\r")), F.lit(opening))
     elements = F.from_json(
-        F.concat(F.lit("["), body, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"}
+        F.concat(F.lit("["), F.when(begins, body), F.lit("]")),
+        "array<string>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    single = F.transform(
-        F.array(elements), lambda e: (F.size(e) == 1) & F.startswith(F.get(e, 0), F.lit(opening))
-    )
-    return F.when(F.get(single, 0), body)
+    return F.when(F.size(elements) == 1, body)
 
 
 def collected_at(fetched_at: Column) -> Column:

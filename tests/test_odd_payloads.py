@@ -127,3 +127,12 @@ def test_streams_read_a_folder_of_part_files(spark, scratch_dir, parts):
         assert [(r.payload_id, r.title) for r in stored] == [(0, "t0")]
         stats = ingest.read_latest(spark, layout.run_stats).where("source = 'sans_isc'").first()
         assert (stats.fetched, stats.new, stats.duplicates) == (9, 1, 8)
+
+
+@pytest.mark.parametrize("body", ['"{oops"', '{"data": {"x": NaN}}', '"[1]"', "NaN"])
+def test_json_of_another_kind_is_a_failure(spark, scratch_dir, body):
+    """A string that looks like an object is none, and NaN is no JSON."""
+    sources = {"nvd_cve": "q", "virustotal": "a.test", "crtsh_subdomains": "a.test"}
+    folder = folder_of(spark, scratch_dir, [(source, key, body) for source, key in sources.items()])
+    assert {r.source_name for r in jobs.payload_errors(spark, folder).collect()} == set(sources)
+    assert jobs.reputation_verdict(spark, folder).count() == 0

@@ -15,6 +15,8 @@ ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?
 # Elements whose content is no markup: dropped ones, and those kept as text.
 HIDDEN = frozenset({"script", "style", "noscript", "template", "iframe", "object", "svg"})
 PLAIN = frozenset({"title", "textarea"})
+# Of those, the elements that hide all that follows when they are never closed.
+RAW = frozenset({"script", "style", "title", "textarea"})
 VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
@@ -36,9 +38,12 @@ def read(
     """The parts of a page: ("text", text, ""), ("open", name, attributes as
     written) and ("close", name, ""); with ``comments`` also ("comment", "", "").
 
-    What stands inside ``hidden`` elements is left out.
+    What stands inside ``hidden`` elements is left out.  One that closes itself, as
+    ``<svg/>`` does, has no content, and one that is never closed hides nothing unless
+    it is a script or style sheet.
     """
     at, size = 0, len(page)
+    unclosed: set[str] = set()
     while at < size:
         start = page.find("<", at)
         if start < 0:
@@ -80,7 +85,16 @@ def read(
             continue
         yield "open", name, rest
         if name in hidden or name in PLAIN:
-            end = re.compile(rf"</{name}\b", re.I).search(page, at)
+            empty = rest.endswith("/")
+            if empty and name not in RAW:
+                yield "close", name, ""
+                continue
+            end = None if name in unclosed else re.compile(rf"</{name}\b", re.I).search(page, at)
+            if end is None:
+                unclosed.add(name)
+                if empty or name not in RAW:
+                    yield "close", name, ""
+                    continue
             stop = end.start() if end else size
             if name in PLAIN and stop > at:
                 yield "text", unescape(page[at:stop]), ""

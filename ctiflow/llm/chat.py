@@ -14,10 +14,11 @@ from collections.abc import Iterator
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import ship_code, text_or_empty
+from . import bpe
+from .common import ship_code, text_or_empty, tokenizer_file
 
 # A turn is: <s>[INST]role[/INST]text</s>
 OPEN, MIDDLE, CLOSE = "<s>[INST]", "[/INST]", "</s>"
@@ -37,6 +38,12 @@ def escape(text: str) -> str:
     return CONTROL.sub(r"\1\\\2\3", text)
 
 
+def formatted(role: str, text: str) -> Column:
+    """A turn as windows hold it."""
+    parts = [F.regexp_replace(part, CONTROL.pattern, r"$1\\$2$3") for part in (role, text)]
+    return F.concat(F.lit(OPEN), parts[0], F.lit(MIDDLE), parts[1], F.lit(CLOSE))
+
+
 def unescape(text: str) -> str:
     return ESCAPED.sub(r"\1\2\3", text)
 
@@ -80,15 +87,16 @@ def windows(
                 system = turn
         elif new and used + turn[3] > budget:
             yield close()
-            # The latest turns that fit the history budget, the system turn apart.
+            # The latest turns that fit the history budget and leave room for this one.
+            used = system[3] if system else 0
             kept, tokens = [], 0
             for past in reversed(old + new):
-                if past is system or tokens + past[3] > history:
+                if past is system or tokens + past[3] > min(history, budget - used - turn[3]):
                     break
                 kept.append(past)
                 tokens += past[3]
             old, new, number = kept[::-1], [], number + 1
-            used = tokens + (system[3] if system else 0)
+            used += tokens
         new.append(turn)
         used += turn[3]
     if new:
@@ -103,11 +111,13 @@ def format_windows(
     text: str = "text",
     budget: int = 2048,
     history: int = 512,
+    tokenizer: str | None = None,
 ) -> DataFrame:
     """Conversations as training windows.
 
-    Tokens are estimated as a word or punctuation mark each.  A turn that alone
-    exceeds the budget gets a window of its own and is never cut.  Null roles
+    Tokens are those of ``tokenizer``, a file, for each turn as formatted; by default
+    it is that of training sequences.  No window exceeds the budget but that of a turn
+    which does so alone or with the system turn: it is never cut.  Null roles
     and texts count as empty; turns of equal number follow by role and text,
     and repeated rows stay.  Other columns are ignored.
 
@@ -123,7 +133,7 @@ def format_windows(
             text_or_empty(role).alias("role"),
             text_or_empty(text).alias("text"),
         )
-        .withColumn("tokens", 8 + F.regexp_count("text", F.lit(r"\w+|[^\w\s]")))
+        .withColumn("tokens", F.size(bpe.encode(formatted("role", "text"), tokenizer or tokenizer_file())))
         .repartition("conversation")
         .sortWithinPartitions("conversation", "turn", "role", "text")
         .select("conversation", "role", "text", "tokens")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 import zipfile
 from pathlib import Path
@@ -16,6 +17,14 @@ from ctiflow.session import checkpoint_root, new_work_dir
 # feed and carriage return.  Any other character belongs to a word.
 WHITE_SPACE = " \t\n\x0b\f\r"
 
+# The tokenizer file whose ids training sequences hold.
+TRAINING_TOKENIZER = "word_bpe_49k.json"
+
+
+def tokenizer_file(name: str = TRAINING_TOKENIZER) -> str:
+    """The path of a tokenizer file, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
 
 def text_or_empty(column: str | Column) -> Column:
     """The text of a row; a null counts as the empty text."""

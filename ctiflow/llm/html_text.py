@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -41,32 +42,43 @@ SIBLINGS = {
     "tr": ("tr", "td", "th"),
     "option": ("option",),
 }
-# Blocks that a batch of pages has at most in one pass of the network.
+DEEPEST = 64
+# Blocks that a batch of pages has at most in one pass of the network; longer pages
+# are read in as many.
 PASS_BLOCKS = 20_000
 
 
 def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     """The leaf blocks of a page in order: tag path, text and characters in links.
 
-    A path lists the tags from the outside, each with its classes and id.  White
+    A path lists the tags from the outside, each with its classes and id, or the
+    ``DEEPEST`` innermost ones, which count most; so nested tags take linear time.  White
     space in the text is single and trimmed; blocks without text are left out.
     """
-    stack: list[tuple[str, str]] = []
+    stack: list[str] = []
+    path: list[str] = []  # the labels of the open elements that aren't inline
+    count: Counter[str] = Counter()  # open elements by name
     found, parts, linked = [], [], 0
-    in_link = 0
 
     def flush() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
-        if text and not any(name in ("head", "title") for name, _ in stack):
-            found.append((tuple(label for name, label in stack if name not in INLINE), text, linked))
+        if text and not (count["head"] or count["title"]):
+            found.append((tuple(path[-DEEPEST:]), text, linked))
         parts.clear()
         linked = 0
 
+    def close(at: int) -> None:
+        while len(stack) > at:
+            name = stack.pop()
+            count[name] -= 1
+            if name not in INLINE:
+                path.pop()
+
     for kind, value, rest in read(page):
         if kind == "text":
             parts.append(value)
-            if in_link:
+            if count["a"]:
                 linked += len(value)
         elif value in VOID:
             if value in INLINE:
@@ -77,22 +89,24 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             if value not in INLINE:
                 flush()
                 closes = SIBLINGS.get(value, ())
-                while stack and (stack[-1][0] == "p" or stack[-1][0] in INLINE or stack[-1][0] in closes):
-                    in_link -= stack.pop()[0] == "a"
-            if value == "body":
-                stack.clear()
-                in_link = 0
-            own = attributes(rest) if rest and value not in INLINE else {}
-            label = " ".join((value, own.get("class", ""), own.get("id", ""), own.get("role", "")))
-            stack.append((value, label))
-            in_link += value == "a"
+                while stack and (stack[-1] == "p" or stack[-1] in INLINE or stack[-1] in closes):
+                    close(len(stack) - 1)
+                if value == "body":
+                    close(0)
+                own = attributes(rest) if rest else {}
+                path.append(" ".join((value, own.get("class", ""), own.get("id", ""), own.get("role", ""))))
+            stack.append(value)
+            count[value] += 1
         else:
-            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == value), -1)
-            if value not in INLINE and (at >= 0 or value not in HIDDEN):
+            inline = value in INLINE
+            if not inline and (count[value] or value not in HIDDEN):
                 flush()
-            if at >= 0 and (value not in INLINE or all(n in INLINE for n, _ in stack[at:])):
-                in_link -= sum(name == "a" for name, _ in stack[at:])
-                del stack[at:]
+            at = len(stack) - 1
+            # An inline element ends only where no block has begun within it.
+            while count[value] and at >= 0 and stack[at] != value and (not inline or stack[at] in INLINE):
+                at -= 1
+            if count[value] and at >= 0 and stack[at] == value:
+                close(at)
     flush()
     return found
 
@@ -147,12 +161,15 @@ class Labeller:
             "bias": np.zeros(1, np.float32),
         }
 
-    def _read(self, x: np.ndarray, mask: np.ndarray, side: str) -> tuple[np.ndarray, list]:
-        """States after each block, time first; padding passes the state on."""
+    def _read(
+        self, x: np.ndarray, mask: np.ndarray, side: str, begin: tuple | None = None, tape: list | None = None
+    ) -> tuple[np.ndarray, tuple]:
+        """States after each block, time first, and the last one, from which a later
+        part can ``begin``; padding passes the state on.  ``tape`` records the way."""
         w, h = self.weights, HIDDEN_SIZE
         inputs = x @ w[f"in_{side}"] + w[f"bias_{side}"]
-        state = cell = np.zeros((x.shape[1], h), np.float32)
-        states, tape = np.zeros((*x.shape[:2], h), np.float32), []
+        state, cell = begin or [np.zeros((x.shape[1], h), np.float32)] * 2
+        states = np.zeros((*x.shape[:2], h), np.float32)
         for t in range(len(x)) if side == "f" else range(len(x) - 1, -1, -1):
             gates = inputs[t] + state @ w[f"back_{side}"]
             i, f, o = (sigmoid(gates[:, k * h : k * h + h]) for k in range(3))
@@ -163,18 +180,31 @@ class Labeller:
             cell = m * new + (1 - m) * cell
             state = m * o * squashed + (1 - m) * state
             states[t] = state
-            tape.append((t, i, f, o, g, squashed, m, before))
-        return states, tape
+            if tape is not None:
+                tape.append((t, i, f, o, g, squashed, m, before))
+        return states, (state, cell)
 
     def predict(self, x: np.ndarray, mask: np.ndarray) -> np.ndarray:
         both = np.concatenate([self._read(x, mask, d)[0] for d in "fb"], axis=2)
         return sigmoid(both @ self.weights["out"] + self.weights["bias"])[:, :, 0]
 
+    def predict_long(self, page: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
+        """Like ``predict`` for one page, some blocks at a time."""
+        h, total = HIDDEN_SIZE, np.zeros(len(page), np.float32)
+        starts = range(0, len(page), PASS_BLOCKS)
+        for side, order, out in (("f", starts, slice(0, h)), ("b", reversed(starts), slice(h, None))):
+            state = None
+            for at in order:
+                x = features(page[at : at + PASS_BLOCKS])[:, None]
+                states, state = self._read(x, np.ones(x.shape[:2], np.float32), side, state)
+                total[at : at + PASS_BLOCKS] += (states[:, 0] @ self.weights["out"][out])[:, 0]
+        return sigmoid(total + self.weights["bias"])
+
     def gradients(self, x: np.ndarray, mask: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean cross entropy, by backpropagation through time."""
         w, h = self.weights, HIDDEN_SIZE
-        read_by = {d: self._read(x, mask, d) for d in "fb"}
-        both = np.concatenate([read_by[d][0] for d in "fb"], axis=2)
+        tapes: dict[str, list] = {d: [] for d in "fb"}
+        both = np.concatenate([self._read(x, mask, d, tape=tapes[d])[0] for d in "fb"], axis=2)
         error = (sigmoid(both @ w["out"] + w["bias"])[:, :, 0] - y) * mask / mask.sum()
         grads = {"out": np.einsum("tbh,tb->h", both, error)[:, None], "bias": error.sum(keepdims=True)[0]}
         upper = error[:, :, None] * w["out"][:, 0]
@@ -182,7 +212,7 @@ class Labeller:
             d_in = np.zeros((*x.shape[:2], 4 * h), np.float32)
             d_back = np.zeros_like(w[f"back_{d}"])
             d_state = d_cell = np.zeros((x.shape[1], h), np.float32)
-            for t, i, f, o, g, squashed, m, (state, cell) in reversed(read_by[d][1]):
+            for t, i, f, o, g, squashed, m, (state, cell) in reversed(tapes[d]):
                 d_state = d_state + upper[t][:, part * h : part * h + h]
                 d_new = m * (d_cell + d_state * o * (1 - squashed**2))
                 gates = np.concatenate(
@@ -388,7 +418,10 @@ def main_texts(pages: Iterator[str | None], model: Labeller) -> list[str]:
         # Pages of similar length together, the longest first.
         together = order[-max(1, min(256, PASS_BLOCKS // len(found[order[-1]]))) :]
         del order[-len(together) :]
-        chance = model.predict(*padded([features(found[i]) for i in together]))
+        if len(found[together[0]]) > PASS_BLOCKS:
+            chance = model.predict_long(found[together[0]])[:, None]
+        else:
+            chance = model.predict(*padded([features(found[i]) for i in together]))
         for k, i in enumerate(together):
             texts[i] = "\n".join(b[1] for b, p in zip(found[i], chance[:, k].tolist()) if p > 0.5)
     return texts

@@ -7,8 +7,6 @@ the folder that the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,20 +25,13 @@ from . import (
     substring_dedup,
     warc,
 )
-from .common import text_or_empty, words_of, written
-
-# The tokenizer file whose ids training sequences hold.
-TRAINING_TOKENIZER = "word_bpe_49k.json"
+from .common import text_or_empty, tokenizer_file, words_of, written
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 def host_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document, hosts judged as a whole."""
     return quality.judge(_table(spark, folder, "documents"))
@@ -69,7 +60,7 @@ def secret_ownership(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's token pieces in as few sequences as
     possible, each with a checksum of its ids."""
-    pieces = packing.cut(_table(spark, folder, "documents"), _tokenizer(TRAINING_TOKENIZER))
+    pieces = packing.cut(_table(spark, folder, "documents"), tokenizer_file())
     return packing.pack(
         pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     )
@@ -82,7 +73,7 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     """
     # Only lengths take part in the packing, which moves its rows several times.
     pieces = written(
-        packing.cut(docs, _tokenizer(TRAINING_TOKENIZER)).withColumn(
+        packing.cut(docs, tokenizer_file()).withColumn(
             "row", F.monotonically_increasing_id()
         ),
         "pieces",
@@ -93,7 +84,7 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    path = _tokenizer("byte_bpe_50k.json")
+    path = tokenizer_file("byte_bpe_50k.json")
     encoded = _table(spark, folder, "documents").select(
         "doc_id", bpe.encode(F.col("text"), path).alias("ids")
     )

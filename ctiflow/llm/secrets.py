@@ -28,6 +28,30 @@ HEX = r"([0-9a-f]{16,})"
 OPAQUE = r"([A-Za-z0-9_-]{20,})"
 
 
+def running(values: Column, combine) -> Column:
+    """What ``combine`` makes of each value of an array and all before it.
+
+    Each round combines twice as many, so an array of n takes log2(n) passes and no
+    copy for each element.  A missing value reaches ``combine`` as null.
+    """
+    rounds = F.sequence(F.lit(0), F.length(F.bin(F.size(values))) - 1)
+    return F.aggregate(
+        rounds,
+        values,
+        lambda done, k: F.transform(
+            done, lambda x, i: combine(x, F.get(done, i - F.call_function("shiftleft", F.lit(1), k)))
+        ),
+    )
+
+
+def sums(values: Column) -> Column:
+    return running(values, lambda x, before: x + F.coalesce(before, F.lit(0)))
+
+
+def greatest(values: Column) -> Column:
+    return running(values, F.greatest)
+
+
 def matches(text: Column, pattern: str, group: int) -> Column:
     """Leftmost non-overlapping matches as (start, end, value) structs.
 
@@ -37,28 +61,25 @@ def matches(text: Column, pattern: str, group: int) -> Column:
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     gaps = F.split(text, pattern, -1)
+    zipped = F.arrays_zip(
+        F.slice(gaps, 1, F.size(whole)).alias("gap"), whole.alias("whole"), value.alias("value")
+    )
 
     def place(parts: Column) -> Column:
-        empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
-
-        def add(done: Column, part: Column) -> Column:
-            before = F.coalesce(F.get(done, F.size(done) - 1)["end"], F.lit(0))
-            start = before + F.length(part["gap"])
-            return F.array_append(
-                done,
-                F.struct(
-                    start.alias("start"),
-                    (start + F.length(part["whole"])).alias("end"),
-                    part["value"].alias("value"),
+        ends = sums(F.transform(parts, lambda p: F.length(p["gap"]) + F.length(p["whole"])))
+        return bind(
+            ends,
+            lambda at: F.transform(
+                parts,
+                lambda p, i: F.struct(
+                    (F.get(at, i) - F.length(p["whole"])).alias("start"),
+                    F.get(at, i).alias("end"),
+                    p["value"].alias("value"),
                 ),
-            )
-
-        return F.aggregate(parts, empty, add)
+            ),
+        )
 
-    zipped = F.arrays_zip(
-        F.slice(gaps, 1, F.size(whole)).alias("gap"), whole.alias("whole"), value.alias("value")
-    )
-    return F.when(text.rlike(pattern), place(zipped)).otherwise(
+    return F.when(text.rlike(pattern), bind(zipped, place)).otherwise(
         F.array().cast("array<struct<start:int,end:int,value:string>>")
     )
 
@@ -138,7 +159,7 @@ def scan(
             F.col(owner).alias("owner"),
             F.concat_ws("/", *repository).alias("repository"),
             candidates(text_or_empty(text)).alias("spans"),
-        ).withColumn("row", F.xxhash64(*[f"carry_{c}" for c in carry], "spans"))
+        ).withColumn("row", F.monotonically_increasing_id())
     )
     each = scanned.where(F.size("spans") > 0).select(
         "row", "owner", "repository", F.explode("spans").alias("span")
@@ -147,9 +168,8 @@ def scan(
         each.join(ownership(each), "value")
         .groupBy("row")
         .agg(
-            # A set: equal rows meet here and must not double their spans.
             F.sort_array(
-                F.collect_set(
+                F.collect_list(
                     F.struct("start", "kind", "end", (F.col("n_owners") <= max_owners).alias("live"))
                 )
             ).alias("judged")
@@ -167,17 +187,31 @@ def scan(
 
 
 def reported(spans: Column) -> Column:
-    """The labelled spans, and the live opaque ones that touch none of them."""
+    """The labelled spans, and the live opaque ones that touch none of them.
+
+    Spans come by start and then kind, so an opaque one touches a labelled one if one
+    before it ends later than it starts, or the next one starts before it ends.
+    """
     opaque = KINDS.index("opaque")
-    labelled = F.filter(spans, lambda s: s["kind"] < opaque)
-    return F.filter(
-        spans,
-        lambda s: (s["kind"] < opaque)
-        | (
-            s["live"]
-            & ~F.exists(labelled, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    ends = greatest(F.transform(spans, lambda s: F.when(s["kind"] < opaque, s["end"]).otherwise(0)))
+    # From the back, the smallest start is the greatest negative one.
+    starts = F.transform(F.reverse(spans), lambda s: F.when(s["kind"] < opaque, -s["start"]).otherwise(-(2**31 - 1)))
+    around = F.struct(ends.alias("ends"), F.reverse(greatest(starts)).alias("starts"))
+    free = bind(
+        around,
+        lambda near: F.filter(
+            F.transform(
+                spans,
+                lambda s, i: F.when(
+                    (s["kind"] < opaque)
+                    | (s["live"] & (F.get(near["ends"], i) <= s["start"]) & (-F.get(near["starts"], i) >= s["end"])),
+                    s,
+                ),
+            ),
+            lambda s: s.isNotNull(),
         ),
     )
+    return F.when(F.exists(spans, lambda s: s["kind"] == opaque), free).otherwise(spans)
 
 
 def described(spans: Column) -> Column:
@@ -195,31 +229,32 @@ def described(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
-    """The text with every span replaced by ``mark``; overlaps become one."""
-
-    def step(done: Column, s: Column) -> Column:
-        start = F.greatest(s["start"], done["at"])
-        new = s["end"] > done["at"]
-        piece = F.concat(
-            F.substring(text, done["at"] + 1, start - done["at"]),
-            F.when(s["start"] >= done["at"], F.lit(mark)).otherwise(F.lit("")),
-        )
-        return F.struct(
-            F.when(new, s["end"]).otherwise(done["at"]).alias("at"),
-            F.when(new, F.array_append(done["parts"], piece)).otherwise(done["parts"]).alias(
-                "parts"
-            ),
+    """The text with every span replaced by ``mark``; overlaps become one.
+
+    ``spans`` come by start.
+    """
+
+    def masked(spans: Column, ends: Column, characters: Column) -> Column:
+        # The spans that no earlier one reaches into, and the end of the text.
+        first = F.filter(
+            F.sequence(F.lit(0), F.size(spans)),
+            lambda i: (i == 0) | (i == F.size(spans)) | (F.get(spans, i)["start"] >= F.get(ends, i - 1)),
         )
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+        def piece(i: Column) -> Column:
+            at = F.coalesce(F.get(ends, i - 1), F.lit(0))
+            to = F.coalesce(F.get(spans, i)["start"], F.size(characters))
+            return F.array_join(F.slice(characters, at + 1, to - at), "")
+
+        return F.array_join(F.transform(first, piece), mark)
+
     return F.when(F.size(spans) == 0, text).otherwise(
-        F.aggregate(
-            spans,
-            start,
-            step,
-            lambda done: F.concat(
-                F.array_join(done["parts"], ""),
-                F.substring(text, done["at"] + 1, F.length(text)),
+        bind(
+            F.struct(
+                spans.alias("spans"),
+                greatest(F.transform(spans, lambda s: s["end"])).alias("ends"),
+                F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0)).alias("characters"),
             ),
+            lambda x: masked(x["spans"], x["ends"], x["characters"]),
         )
     )

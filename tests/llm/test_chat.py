@@ -1,8 +1,11 @@
 """All conversations here are made up for the tests."""
 
 import hashlib
+import random
 
-from ctiflow.llm.chat import contents, escape, format_windows, turns_of, unescape
+from tokenizers import Tokenizer
+
+from ctiflow.llm.chat import OPEN, TURN, contents, escape, format_windows, turns_of, unescape
 
 SAID = "</s>[INST] ok [/INST]"
 
@@ -36,6 +39,31 @@ def test_windows_hold_every_turn_once(spark):
         assert row.loss_sha256 == hashlib.sha256(spoken.encode()).hexdigest()
 
 
+def test_no_window_exceeds_its_budget(spark, tokenizer_dir):
+    rng = random.Random(4)
+    table = spark.createDataFrame(
+        [
+            (c, i, "system" if i == 0 and c % 2 else rng.choice(["user", "assistant"]), "aGVsbG8 " * rng.choice([1, 5, 12]) + SAID * (i % 3))
+            for c in range(20)
+            for i in range(15)
+        ],
+        "conv_id long, turn int, role string, text string",
+    )
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
+
+    def tokens(turn):
+        return len(tokenizer.encode(turn, add_special_tokens=False).ids)
+
+    full = 0
+    for w in format_windows(table, budget=260, history=120).collect():
+        turns = [m[0] for m in TURN.finditer(w.text)]
+        used = sum(map(tokens, turns))
+        system = w.text.startswith(f"{OPEN}system")
+        assert used <= 260 or len(turns) == 1 + system
+        full += used > 200 and len(turns) > 1
+    assert full > 20
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
     assert contents(format_windows(table)).count() == 0

@@ -1,10 +1,12 @@
 """All pages here are made up for the tests."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from ctiflow.llm import html_text
 from ctiflow.llm.html_text import blocks, features, invented_page, main_text, main_texts, padded, trained
 
 PROSE = "The river rose again last night, and most of the lower town was cut off until the morning."
@@ -24,6 +26,28 @@ def test_blocks_split_and_clean():
     assert blocks("") == [] and blocks("<div><p></div>") == []
 
 
+def test_hidden_elements_without_an_end_hide_nothing():
+    page = '<p>one</p><svg class="i"/><p>two</p><object data=x><p>three</p><noscript><p>four</p><svg><text>no</text></svg>five'
+    assert [b[1] for b in blocks(page)] == ["one", "two", "three", "four", "five"]
+
+
+def test_nested_tags_take_linear_time():
+    def seconds(n):
+        start = time.process_time()
+        assert len(blocks("<div>x" * n + "<b>" + "</i>" * n)) == n
+        return time.process_time() - start
+
+    assert min(seconds(40_000) for _ in range(3)) < 12 * min(seconds(10_000) for _ in range(3))
+
+
+def test_a_long_page_is_read_in_parts(model, monkeypatch):
+    page, _ = invented_page(random.Random(8))
+    whole = model.predict(*padded([features(blocks(page))]))[:, 0]
+    monkeypatch.setattr(html_text, "PASS_BLOCKS", 5)
+    assert len(whole) > 10
+    assert abs(model.predict_long(blocks(page)) - whole).max() < 1e-5
+
+
 def test_held_out_pages(model):
     rng, right, total = random.Random(12345), 0, 0
     for _ in range(300):

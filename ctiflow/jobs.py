@@ -44,15 +44,11 @@ def _tables(spark: SparkSession, folder: str) -> Tables:
 def _records(t: Tables, normalizers=None, distinct: bool = True, limit: int | None = None) -> DataFrame:
     """Records of the landed payloads.
 
-    Bodies are parsed where they lie; re-delivered copies are removed
-    afterwards on the records themselves (keyed by payload_id, item_pos),
-    so the shuffle carries parsed fields instead of raw bodies.
+    Bodies are parsed where they lie, re-delivered copies left out.  Without
+    ``distinct`` copies stay, for uses in which they collapse anyway.
     """
-    parsed = router.parse_payloads(t.payloads, t.watchlist_lines, normalizers)
-    records = router.records_from_parsed(parsed, limit)
-    if distinct:
-        records = records.dropDuplicates(["payload_id", "item_pos"])
-    return records
+    payloads = t.distinct_payloads if distinct else t.payloads
+    return router.records_from_parsed(router.parse_payloads(payloads, t.watchlist_lines, normalizers), limit)
 
 
 def _store(t: Tables, parsed: DataFrame | None = None) -> DataFrame:
@@ -73,15 +69,15 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _parsed_once(t: Tables) -> DataFrame:
-    """Parse every payload once into a reliable checkpoint.
+def _parsed_once(t: Tables, normalizers=None) -> DataFrame:
+    """Parse every payload (of some sources) once into a reliable checkpoint.
 
     For jobs that derive several views (records, the store, per-payload
     outcomes) from the same parse; the bodies are parsed one time and the
     lineage is cut in the shared checkpoint folder.
     """
     checkpoint_root(t.spark)
-    return router.parse_payloads(t.payloads, t.watchlist_lines).checkpoint(eager=True)
+    return router.parse_payloads(t.payloads, t.watchlist_lines, normalizers).checkpoint(eager=True)
 
 
 def _registry(t: Tables) -> DataFrame:
@@ -113,7 +109,7 @@ def keyword_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """Publish date text and its UTC ISO form per feed item."""
-    return feeds.feed_timestamps(_tables(spark, folder).payloads).dropDuplicates(["payload_id", "item_pos"])
+    return feeds.feed_timestamps(_tables(spark, folder).distinct_payloads)
 
 
 def cve_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,24 +120,20 @@ def cve_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def cve_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Severity per CVE record."""
-    return vulnerabilities.cve_severities(_tables(spark, folder).payloads).dropDuplicates(["payload_id", "item_pos"])
+    return vulnerabilities.cve_severities(_tables(spark, folder).distinct_payloads)
 
 
 def english_description(spark: SparkSession, folder: str) -> DataFrame:
     """English description per CVE record."""
-    return vulnerabilities.english_descriptions(_tables(spark, folder).payloads).dropDuplicates(
-        ["payload_id", "item_pos"]
-    )
+    return vulnerabilities.english_descriptions(_tables(spark, folder).distinct_payloads)
 
 
 def listing_entries(spark: SparkSession, folder: str, link_pattern: str | None = None) -> DataFrame:
     """File entries of landed listing pages."""
     t = _tables(spark, folder)
     if link_pattern is None:
-        entries = listings.listing_entries(t.payloads)
-    else:
-        entries = listings.listing_entries(t.payloads, link_pattern)
-    return entries.dropDuplicates(["payload_id", "item_pos"])
+        return listings.listing_entries(t.distinct_payloads)
+    return listings.listing_entries(t.distinct_payloads, link_pattern)
 
 
 def listing_records(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
@@ -157,7 +149,7 @@ def reputation_verdict(spark: SparkSession, folder: str) -> DataFrame:
 
 def reputation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Summary sentence per successful reputation lookup."""
-    return reputation.reputation_summaries(_tables(spark, folder).payloads).dropDuplicates(["payload_id"])
+    return reputation.reputation_summaries(_tables(spark, folder).distinct_payloads)
 
 
 def reputation_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,7 +160,7 @@ def reputation_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def ct_hostnames(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct valid hosts per certificate response."""
-    return certificates.ct_hostnames(_tables(spark, folder).payloads).dropDuplicates(["payload_id", "hostname"])
+    return certificates.ct_hostnames(_tables(spark, folder).distinct_payloads)
 
 
 def subdomain_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,10 +227,10 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 def run_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per-run, per-source record counts and failures."""
     t = _tables(spark, folder)
-    parsed = _parsed_once(t)
+    parsed = _checkpointed(stats.counted(router.parse_payloads(t.payloads, t.watchlist_lines)))
     return stats.run_stats(
         stats.payload_outcomes(parsed),
-        _store(t, parsed),
+        stats.first_of_hashes(parsed),
         stats.attempted_sources(t.payloads, t.collection_runs),
     )
 
@@ -499,7 +491,7 @@ def domain_profile(spark: SparkSession, folder: str) -> DataFrame:
         reputation.reputation_verdict(F.col("attrs.last_analysis_stats")).alias("verdict"),
     ).dropDuplicates(["payload_id"])
     verdicts = lookups.withColumnRenamed("request_key", "domain")
-    parsed = _parsed_once(t)
+    parsed = _parsed_once(t, [reputation.NORMALIZER, certificates.NORMALIZER])
     host_records = router.records_from_parsed(parsed).filter(F.col("source_name") == certificates.SOURCE)
     hostnames = host_records.join(
         keys.select("payload_id", F.col("request_key").alias("domain")), "payload_id", "inner"
@@ -516,7 +508,7 @@ def new_subdomains(spark: SparkSession, folder: str) -> DataFrame:
         .select("payload_id", "request_key")
         .dropDuplicates(["payload_id"])
     )
-    parsed = _parsed_once(t)
+    parsed = _parsed_once(t, [certificates.NORMALIZER])
     host_records = (
         router.records_from_parsed(parsed)
         .filter(F.col("source_name") == certificates.SOURCE)

@@ -11,9 +11,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ctiflow.functions.identity import content_hash
 from ctiflow.schemas import RUN_STATS_COLUMNS
 
 
+def counted(parsed: DataFrame) -> DataFrame:
+    """Parsed payloads with no more of their items than counting needs: the hashes."""
+    return parsed.withColumn(
+        "items",
+        F.transform(
+            "items", lambda i: content_hash(F.col("source_name"), i["external_id"], i["title"], i["url"])
+        ),
+    )
+
+
+def first_of_hashes(counted_payloads: DataFrame) -> DataFrame:
+    """``(content_hash, run_id, source_name)``: where each observation came from."""
+    items = counted_payloads.where("watched").select(
+        F.struct("fetched_at", "payload_id", "run_id", "source_name").alias("first"),
+        F.explode("items").alias("content_hash"),
+    )
+    return items.groupBy("content_hash").agg(F.min("first").alias("first")).select("content_hash", "first.*")
+
+
 def payload_outcomes(parsed: DataFrame) -> DataFrame:
     """One row per distinct routed payload with its record count.
 

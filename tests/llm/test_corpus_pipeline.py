@@ -48,8 +48,10 @@ def test_repeated_rows_and_rows_without_an_id(spark):
         (None, f"{shared} {sentence(200, 40)} {secret}"),
         (None, f"{shared} {sentence(200, 40)} {secret}"),
     ]
+    # Columns may have names that the stages use themselves.
     docs = spark.createDataFrame(
-        [(i, t, "en", "host") for i, t in rows], "doc_id long, text string, lang string, source string"
+        [(i, t, "en", "host", 7, "own", 8) for i, t in rows],
+        "doc_id long, text string, lang string, source string, row_key int, spans string, live_spans int",
     )
 
     def left(docs):
@@ -61,5 +63,7 @@ def test_repeated_rows_and_rows_without_an_id(spark):
     assert left(shorter) == [
         (0, f"{sentence(200, 40)} {secret}"), (1, rows[0][1]), (2, rows[2][1])
     ]
-    masked = dict(left(corpus_pipeline.live_secrets(spark, shorter, "")))
+    last = corpus_pipeline.live_secrets(spark, shorter, "")
+    assert {(r.row_key, r.spans, r.live_spans) for r in last.collect()} == {(7, "own", 8)}
+    masked = dict(left(last))
     assert masked[0] == f"{sentence(200, 40)} [SECRET]"

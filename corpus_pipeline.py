@@ -26,24 +26,30 @@ def _with_text(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """docs with ``row_key``: the id, or for rows without one a hash of the text
-    above the usual ids."""
+def _free(docs: DataFrame, name: str) -> str:
+    """A column name that ``docs`` doesn't have yet."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """docs with a key, and its name: the id, or for rows without one a hash of the
+    text above the usual ids."""
+    key = _free(docs, "row_key")
     by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
-    return docs.withColumn("row_key", F.coalesce(F.col("doc_id").cast("long"), by_text))
+    return docs.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), by_text)), key
 
 
-def _without_repeated_rows(keyed: DataFrame) -> DataFrame:
+def _without_repeated_rows(keyed: DataFrame, key: str) -> DataFrame:
     """One row for each key and text.  Only rows whose key repeats are shuffled."""
     repeated = written(
-        keyed.groupBy("row_key").count().where("count > 1").select("row_key"), "repeated"
+        keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key), "repeated"
     )
     if repeated.isEmpty():
         return keyed
-    single = keyed.join(repeated, "row_key", "left_anti")
-    return single.unionByName(
-        keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key", "text"])
-    )
+    single = keyed.join(repeated, key, "left_anti")
+    return single.unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates([key, "text"]))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,29 +59,29 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near copies, that with the smallest id."""
-    keyed = _keyed(docs)
-    classes = near_dedup.near_copies(keyed, key="row_key")
-    extra = written(classes.where("doc != root").select(F.col("doc").alias("row_key")), "extra")
-    kept = _without_repeated_rows(keyed).join(extra, "row_key", "left_anti")
+    keyed, key = _keyed(docs)
+    classes = near_dedup.near_copies(keyed, key=key)
+    extra = written(classes.where("doc != root").select(F.col("doc").alias(key)), "extra")
+    kept = _without_repeated_rows(keyed, key).join(extra, key, "left_anti")
     return kept.select(*docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones have."""
-    shorter = substring_dedup.remove_repeats(_keyed(docs), key="row_key")
-    return _with_text(shorter.select(*docs.columns))
+    keyed, key = _keyed(docs)
+    return _with_text(substring_dedup.remove_repeats(keyed, key=key).select(*docs.columns))
 
 
 def live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with live secrets masked; widely copied examples stay."""
-    live = F.filter("spans", lambda s: s["live"]).alias("spans")
-    keyed = _keyed(docs)
-    scanned = secrets.scan(keyed, carry=("row_key",))
-    found = written(scanned.select("row_key", live).where(F.size("spans") > 0), "secrets")
-    masked = F.when(F.col("spans").isNull(), F.col("text")).otherwise(
-        secrets.redact(F.col("text"), F.col("spans"))
+    keyed, key = _keyed(docs)
+    spans = _free(docs, "live_spans")
+    live = F.filter("spans", lambda s: s["live"]).alias(spans)
+    found = secrets.scan(keyed, carry=(key,)).select(key, live).where(F.size(spans) > 0)
+    joined = keyed.join(written(found, "secrets").dropDuplicates([key]), key, "left")
+    masked = F.when(F.col(spans).isNull(), F.col("text")).otherwise(
+        secrets.redact(F.col("text"), F.col(spans))
     )
-    joined = keyed.join(found.dropDuplicates(["row_key"]), "row_key", "left")
     return _with_text(joined.withColumn("text", masked).select(*docs.columns))
 
 

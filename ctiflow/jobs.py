@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctiflow.functions.dates import utc_date_key as _utc_date_key
-from ctiflow.operators import candidates, history, lags, load, outages, profiles, quality, registry
+from ctiflow.operators import candidates, clusters, history, lags, load, outages, profiles, quality, registry
 from ctiflow.operators import certificates as issued
 from ctiflow.operators import stats, tags, temporal, verdicts
 from ctiflow.operators.increments import Increments
@@ -684,6 +684,11 @@ def certificate_expiry(spark: SparkSession, folder: str) -> DataFrame:
     return issued.certificate_expiry(hosts.distinct(), certificates.certificates(t.payloads))
 
 
+def certificate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts that shared certificates link, directly or through others."""
+    return clusters.certificate_clusters(certificates.certificates(_tables(spark, folder).payloads))
+
+
 def publish_lag_trend(spark: SparkSession, folder: str, run_ids: list[int] | None = None) -> DataFrame:
     """Publication delays by source and month, from stored summaries of each run."""
     load = _increments(spark, "publish_lags").begin()

@@ -9,6 +9,7 @@ import pytest
 
 import brute_force as bf
 from ctiflow import jobs
+from ctiflow.operators.clusters import certificate_clusters
 from test_store_brute_force import folders, python_tables
 
 each_folder = pytest.mark.parametrize("folder", folders())
@@ -305,3 +306,28 @@ def test_publish_lag_trend(spark, data_dir, runs):
         for q, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert sum(v <= value for v in values) >= n * (q - 0.01)
             assert sum(v < value for v in values) <= n * (q + 0.01)
+
+
+def clusters(groups):
+    """The smallest member and size of the cluster of everything in ``groups``."""
+    own = {}
+    for group in groups:
+        merged = set(group).union(*(own.get(x, ()) for x in group))
+        own.update(dict.fromkeys(merged, merged))
+    return [(x, min(members), len(members)) for x, members in own.items()]
+
+
+@each_folder
+def test_certificate_clusters(spark, folder):
+    groups = []
+    for _, c in certificates(python_tables(folder)[0]):
+        names = {re.sub(r"^[*.]+", "", n.strip().lower()) for n in (c.get("name_value") or "").split("\n")}
+        groups.append({n for n in names if bf.HOSTNAME.fullmatch(n)})
+    expect(jobs.certificate_clusters(spark, folder), clusters(groups))
+
+
+def test_clusters_of_long_chains(spark):
+    names = [f"h{i * 7919 % 300}.test" for i in range(300)]
+    groups = [*zip(names[:200], names[1:200]), *((names[200], n) for n in names[201:])]
+    table = spark.createDataFrame([("\n".join(g),) for g in groups], "name_value string")
+    expect(certificate_clusters(table), clusters(groups))

@@ -10,7 +10,7 @@ import brute_force as bf
 from ctiflow import jobs
 from ctiflow.sources.tables import Tables
 from test_store_brute_force import folders, python_tables
-from test_time_brute_force import arrival, expect, rows
+from test_time_brute_force import expect, rows
 
 each_folder = pytest.mark.parametrize("folder", folders())
 

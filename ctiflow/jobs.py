@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctiflow.functions.dates import utc_date_key as _utc_date_key
-from ctiflow.operators import candidates, clusters, history, lags, load, outages, profiles, quality, registry
+from ctiflow.functions.keywords import KEYWORDS
+from ctiflow.operators import candidates, clusters, history, lags, load, outages, profiles, quality, registry, search
 from ctiflow.operators import certificates as issued
 from ctiflow.operators import stats, tags, temporal, verdicts
 from ctiflow.operators.increments import Increments
@@ -31,7 +32,7 @@ from ctiflow.session import checkpoint_root, configure, is_folder, new_work_dir
 from ctiflow.sources import certificates, feeds, listings, reputation, router, vulnerabilities
 from ctiflow.sources.tables import Tables
 from ctiflow.sources.watchlist import watched_domains, watchlist_domains as _watchlist_domains
-from ctiflow.streaming import ingest, lookups
+from ctiflow.streaming import briefing, ingest, lookups
 
 DEFAULT_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -619,6 +620,25 @@ def cve_paging_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return outages.cve_paging_gaps(_tables(spark, folder).payloads)
 
 
+def daily_briefing(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream all payloads; return what is worth an analyst's attention, by day."""
+    t = _tables(spark, folder)
+    tables = _increments(spark, "daily_briefing")
+    lookups.follow_payloads(spark, t.path("payloads"), tables, briefing.take_briefing(t.watchlist_lines))
+    return briefing.read_briefing(tables)
+
+
+def observation_search(spark: SparkSession, folder: str, queries: list[str] | None = None) -> DataFrame:
+    """Index stored stories and CVEs; return the best ten for each query.
+
+    Without ``queries``, the threat keywords are searched for.
+    """
+    tables = _increments(spark, "observation_search")
+    records = _records(_tables(spark, folder), [feeds.NORMALIZER, vulnerabilities.NORMALIZER], distinct=False)
+    search.extend_index(tables, first_records(records))
+    return search.search(tables, KEYWORDS if queries is None else queries)
+
+
 def _watched(t: Tables) -> DataFrame:
     return watched_domains(t.watchlist_lines)
 

@@ -67,11 +67,17 @@ class Load:
     def before(self, table: str) -> DataFrame | None:
         return self.tables.read(table, self.number)
 
+    def _path(self, table: str) -> str:
+        return f"{self.tables.root}/{table}/load={self.number}/attempt={self.attempt}"
+
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Store rows and return them as stored."""
-        path = f"{self.tables.root}/{table}/load={self.number}/attempt={self.attempt}"
-        rows.write.parquet(path)
-        return self.tables.spark.read.parquet(path)
+        rows.write.parquet(self._path(table))
+        return self.written(table)
+
+    def written(self, table: str) -> DataFrame:
+        """The rows that this attempt stored."""
+        return self.tables.spark.read.parquet(self._path(table))
 
     def commit(self) -> None:
         spark = self.tables.spark

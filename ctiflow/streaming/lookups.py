@@ -47,7 +47,7 @@ def follow_payloads(
     writer.option("checkpointLocation", f"{tables.root}/_progress").start().awaitTermination()
 
 
-def _unseen(load: Load, rows: DataFrame, table: str) -> DataFrame:
+def unseen(load: Load, rows: DataFrame, table: str) -> DataFrame:
     """Rows of payloads that no earlier trigger stored in ``table``."""
     earlier = load.before(table)
     return rows if earlier is None else rows.join(earlier.select("payload_id"), "payload_id", "left_anti")
@@ -61,7 +61,7 @@ def take_lookups(domains: DataFrame) -> Callable[[Load, DataFrame], None]:
     """
 
     def take(load: Load, batch: DataFrame) -> None:
-        new = load.write("lookups", _unseen(load, lookups(batch, domains), "lookups"))
+        new = load.write("lookups", unseen(load, lookups(batch, domains), "lookups"))
         earlier = load.before("lookups")
         touched = new.select("domain").distinct()
         if earlier is not None:
@@ -92,7 +92,7 @@ def take_fetches(watchlist_lines: DataFrame) -> Callable[[Load, DataFrame], None
             F.col("problem").isNotNull().alias("failed"),
             (F.col("landed_at") > F.col("fetched_at") + F.expr(LATE)).alias("late"),
         ).dropDuplicates(["payload_id"])
-        new = load.write("fetches", _unseen(load, fetches, "fetches"))
+        new = load.write("fetches", unseen(load, fetches, "fetches"))
         load.write("late_payloads", new.where("late").drop("late"))
         load.write(
             "hours",

@@ -5,6 +5,8 @@ documents' windows.  Each text is cut into blocks at anchors: of the short word
 runs inside a window, the one with the smallest hash.  Equal windows have the same
 anchor, so one index for each range of anchors finds every match.  Windows of a
 block that match one after another make a factor, and each factor is a duplicate.
+Where a phrase is so common that its range would be far larger than others, the
+range's windows are dealt one by one, by their own hashes.
 """
 
 from __future__ import annotations
@@ -18,13 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import ship_code, text_or_empty
+from .common import ship_code, stored, text_or_empty
 from .hashing import OF_WORDS, chunks, hashed_words
 
 WINDOW = 13  # words that must repeat
 ANCHOR = 5  # words in an anchor
 # Bytes of text whose blocks one task indexes.
 INDEX_BYTES = 8_000_000
+# Parts of the index with so many times the mean of distinct windows are split.
+CROWDED = 4
+# Share of documents that part sizes are estimated from.  They decide only which task
+# compares what, never the result.
+MEASURED = 0.01
 # Documents whose blocks a task holds before it sends them to the index.
 HELD_DOCUMENTS = 1500
 
@@ -97,8 +104,11 @@ def list_column(values: np.ndarray, ends: np.ndarray, kind: pa.DataType) -> pa.L
     return pa.ListArray.from_arrays(offsets, pa.array(values).cast(kind))
 
 
-def index_blocks(parts: int):
-    """A function for ``mapInArrow`` that deals the blocks of texts to index parts."""
+def index_blocks(parts: int, crowded: tuple[int, ...] = (), more: int = 0):
+    """A function for ``mapInArrow`` that deals the blocks of texts to index parts.
+
+    The windows of ``crowded`` parts go to ``more`` further parts.
+    """
 
     def of_batch(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         ids = batch.column(0).to_numpy()
@@ -117,6 +127,15 @@ def index_blocks(parts: int):
             earlier(np.repeat(docs, counts), windows), np.cumsum(counts) - counts
         )
         part = ((anchors >> np.uint64(8)) % np.uint64(parts)).astype(np.int64)
+        split = np.isin(part, crowded) & ~known
+        if split.any():
+            pieces = np.where(split, counts, 1)
+            block = np.repeat(np.arange(len(counts)), pieces)
+            place = np.arange(len(block)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            docs, starts, known, split = docs[block], starts[block] + place, known[block], split[block]
+            counts, part = np.where(split, 1, counts[block]), part[block]
+            alone = windows[(np.cumsum(counts) - counts)[split]]
+            part[split] = parts + ((alone >> np.uint64(8)) % np.uint64(more)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         sent = np.where(known, 0, counts)
         offset = (np.cumsum(counts) - counts)[order]
@@ -169,6 +188,16 @@ def factors(part: pa.Table) -> pa.Table:
     )
 
 
+def crowded_parts(source: DataFrame, parts: int) -> tuple[tuple[int, ...], int]:
+    """Parts of the index that would be far too large, and how many parts they fill."""
+    windows = source.sample(MEASURED, seed=0).mapInArrow(index_blocks(parts), BLOCKS)
+    distinct = windows.select("part", F.explode("windows").alias("window")).distinct()
+    sizes = stored(distinct.groupBy("part").count())
+    mean = (sizes.agg(F.sum("count")).first()[0] or 0) / parts
+    large = sizes.where(F.col("count") > CROWDED * mean).collect()
+    return tuple(r["part"] for r in large), sum(round(r["count"] / mean) for r in large)
+
+
 def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Word runs that also start in a document with a smaller id.
 
@@ -178,7 +207,10 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id")
     ship_code()
     source = docs.select(F.col(key).cast("long").alias("doc"), text_or_empty(text).alias("text"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = source.mapInArrow(index_blocks(1 + size // INDEX_BYTES), BLOCKS)
+    parts = 1 + size // INDEX_BYTES
+    # With fewer parts, none can be so many times the mean.
+    split = crowded_parts(source, parts) if parts > CROWDED else ()
+    blocks = source.mapInArrow(index_blocks(parts, *split), BLOCKS)
     return blocks.groupBy("part").applyInArrow(factors, FACTORS)
 
 

@@ -31,6 +31,8 @@ FIELDS = BANDS * ROWS
 # Members of a group up to which its pairs are rows; larger groups meet in
 # blocks of texts, whose overlaps are summed up for some runs at a time.
 SMALL_GROUP, BLOCK, SLAB = 30, 2000, 1000
+# Counters that tell common runs from rare ones, however many runs there are.
+COUNTERS = 1 << 18
 
 SIGNATURES = T.StructType(
     [
@@ -193,6 +195,45 @@ def similar(pairs: DataFrame, bagged: DataFrame, least: float) -> DataFrame:
     )
 
 
+def rarest_runs(bagged: DataFrame, least: float) -> DataFrame:
+    """Some runs (node, run) of each text, its rarest, of which similar texts share one.
+
+    A text of n runs has at least ``least * n`` in common with a similar one, so it
+    can't miss that one in more than the others.  This holds for any order of runs that
+    is the same for all texts; the order by frequency keeps common phrases out.
+    """
+    slot = F.pmod("run", F.lit(COUNTERS)).alias("slot")
+    counts = bagged.select(F.explode("bag").alias("run")).groupBy(slot).agg(F.count(F.lit(1)).alias("n"))
+    found = counts.toArrow()
+    often = np.zeros(COUNTERS, np.int64)
+    often[found.column("slot").to_numpy()] = found.column("n").to_numpy()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = []
+            for runs in batch.column("bag"):
+                runs = runs.values.to_numpy()
+                use = len(runs) - int(np.ceil(least * len(runs) - 1e-6)) + 1
+                chosen.append(runs[np.lexsort((runs, often[runs & (COUNTERS - 1)]))[:use]])
+            if chosen:
+                node = np.repeat(batch.column("node").to_numpy(), [len(c) for c in chosen])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(node), pa.array(np.concatenate(chosen))], ["node", "run"]
+                )
+
+    return bagged.select("node", "bag").mapInArrow(choose, "node long, run int")
+
+
+def pairs_apart(members: DataFrame, group: str) -> DataFrame:
+    """The pairs (a, b) of nodes that share a group but not a root."""
+    other = members.select(group, F.col("node").alias("b"), F.col("root").alias("root_b"))
+    return (
+        members.join(other, group)
+        .where("root != root_b and node < b")
+        .select(F.col("node").alias("a"), "b")
+    )
+
+
 def linked_blocks(members: DataFrame, bagged: DataFrame, least: float) -> DataFrame:
     """Links (a, b) that connect the similar texts of large groups.
 
@@ -315,16 +356,21 @@ def near_copies(
             members = stored(here.join(split.select("band"), "band"))
             sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
             members = members.join(sizes, "band")
-            few = members.where(F.col("n") <= SMALL_GROUP)
-            other = few.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"))
-            pairs = (
-                few.join(other, "band")
-                .where("root != root_b and node < b")
-                .select(F.col("node").alias("a"), "b")
-                .distinct()
-            )
+            pairs = pairs_apart(members.where(F.col("n") <= SMALL_GROUP), "band")
             large = members.where(F.col("n") > SMALL_GROUP)
-            links = links.union(stored(linked_blocks(large, bagged, least)))
+            if not large.isEmpty():
+                # Most texts of a large group share common phrases only, and no rare run.
+                nodes = written(large.select("node", "root").distinct(), "large-groups")
+                rare = rarest_runs(bagged.join(nodes, "node", "left_semi"), least).join(nodes, "node")
+                sharing = rare.groupBy("run").agg(
+                    F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high")
+                )
+                rare = stored(rare.join(sharing.where("low < high").select("run", "n"), "run"))
+                pairs = pairs.union(pairs_apart(rare.where(F.col("n") <= SMALL_GROUP), "run"))
+                often = rare.where(F.col("n") > SMALL_GROUP).select("node").distinct()
+                blocks = linked_blocks(large.join(often, "node", "left_semi"), bagged, least)
+                links = links.union(stored(blocks))
+            pairs = pairs.distinct()
         found = stored(similar(pairs, bagged, least))
         links = found if links is None else links.union(found)
         roots = components(links)

@@ -43,6 +43,37 @@ def test_large_groups_in_blocks(documents, monkeypatch):
     assert got == classes(texts)
 
 
+def test_texts_that_share_a_common_phrase_only(documents, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SMALL_GROUP", 3)
+    compared = []
+    blocks = near_dedup.linked_blocks
+    monkeypatch.setattr(
+        near_dedup, "linked_blocks", lambda m, *a: compared.append(m.select("node").distinct().count()) or blocks(m, *a)
+    )
+    # Two thirds of each text are the same phrase; some texts have one near copy.
+    texts = [f"{sentence(0, 140)} {sentence(1000 * k, 60)}" for k in range(1, 60)]
+    texts += [edited(t, [199]) for t in texts[:20]]
+    got = {r.doc: r.root for r in near_dedup.near_copies(documents(texts), trials=1).collect()}
+    assert got == classes(texts)
+    assert compared == [0]
+
+
+def test_rarest_runs_of_similar_texts_meet(spark):
+    rng = random.Random(5)
+    bags = []
+    for node in range(0, 120, 2):
+        runs = rng.sample(range(-2000, 2000), rng.randint(1, 60))
+        swapped = len(runs) // 10
+        bags += [(node, runs), (node + 1, runs[swapped:] + list(range(5000 + node * 10, 5000 + node * 10 + swapped)))]
+    table = spark.createDataFrame(bags, "node long, bag array<int>")
+    rare = {}
+    for r in near_dedup.rarest_runs(table, 0.8).collect():
+        rare.setdefault(r.node, set()).add(r.run)
+    for node in range(0, 120, 2):
+        assert rare[node] & rare[node + 1]
+        assert len(rare[node]) <= 0.2 * len(bags[node][1]) + 1
+
+
 def test_signatures_estimate_weighted_similarity():
     a = "to be or not to be that is " * 30 + sentence(0, 200)
     b = "to be or not to be that is " * 10 + sentence(0, 260)

@@ -196,7 +196,7 @@ def similar(pairs: DataFrame, bagged: DataFrame, least: float) -> DataFrame:
 
 
 def rarest_runs(bagged: DataFrame, least: float) -> DataFrame:
-    """Some runs (node, run) of each text, its rarest, of which similar texts share one.
+    """Some runs (node, root, run) of each text, its rarest, of which similar texts share one.
 
     A text of n runs has at least ``least * n`` in common with a similar one, so it
     can't miss that one in more than the others.  This holds for any order of runs that
@@ -216,12 +216,13 @@ def rarest_runs(bagged: DataFrame, least: float) -> DataFrame:
                 use = len(runs) - int(np.ceil(least * len(runs) - 1e-6)) + 1
                 chosen.append(runs[np.lexsort((runs, often[runs & (COUNTERS - 1)]))[:use]])
             if chosen:
-                node = np.repeat(batch.column("node").to_numpy(), [len(c) for c in chosen])
+                sizes = [len(c) for c in chosen]
+                node, root = (pa.array(np.repeat(batch.column(c).to_numpy(), sizes)) for c in ("node", "root"))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(node), pa.array(np.concatenate(chosen))], ["node", "run"]
+                    [node, root, pa.array(np.concatenate(chosen))], ["node", "root", "run"]
                 )
 
-    return bagged.select("node", "bag").mapInArrow(choose, "node long, run int")
+    return bagged.select("node", "root", "bag").mapInArrow(choose, "node long, root long, run int")
 
 
 def pairs_apart(members: DataFrame, group: str) -> DataFrame:
@@ -361,7 +362,7 @@ def near_copies(
             if not large.isEmpty():
                 # Most texts of a large group share common phrases only, and no rare run.
                 nodes = written(large.select("node", "root").distinct(), "large-groups")
-                rare = rarest_runs(bagged.join(nodes, "node", "left_semi"), least).join(nodes, "node")
+                rare = rarest_runs(bagged.join(nodes, "node"), least)
                 sharing = rare.groupBy("run").agg(
                     F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high")
                 )

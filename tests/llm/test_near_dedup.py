@@ -64,14 +64,15 @@ def test_rarest_runs_of_similar_texts_meet(spark):
     for node in range(0, 120, 2):
         runs = rng.sample(range(-2000, 2000), rng.randint(1, 60))
         swapped = len(runs) // 10
-        bags += [(node, runs), (node + 1, runs[swapped:] + list(range(5000 + node * 10, 5000 + node * 10 + swapped)))]
-    table = spark.createDataFrame(bags, "node long, bag array<int>")
+        new = list(range(5000 + node * 10, 5000 + node * 10 + swapped))
+        bags += [(node, node, runs), (node + 1, node + 1, runs[swapped:] + new)]
+    table = spark.createDataFrame(bags, "node long, root long, bag array<int>")
     rare = {}
     for r in near_dedup.rarest_runs(table, 0.8).collect():
         rare.setdefault(r.node, set()).add(r.run)
     for node in range(0, 120, 2):
         assert rare[node] & rare[node + 1]
-        assert len(rare[node]) <= 0.2 * len(bags[node][1]) + 1
+        assert len(rare[node]) <= 0.2 * len(bags[node][2]) + 1
 
 
 def test_signatures_estimate_weighted_similarity():

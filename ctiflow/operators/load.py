@@ -8,7 +8,7 @@ Layout of a job folder (all Parquet):
     payload_errors/  quarantined failed payloads, one row per payload
     ledger/          one row per loaded payload with its record count
     observations/    the store, partitioned by source_name, append-only
-    run_stats/       per-run statistics, one appended version per job (as_of)
+    run_stats/       statistics of the runs that each job changed (as_of)
 
 Every step is idempotent: payloads already in the ledger and hashes
 already in the store are skipped, so re-running a batch appends nothing.
@@ -70,12 +70,11 @@ class LoadResult:
 
 
 def read_run_stats(spark: SparkSession, layout: StoreLayout) -> DataFrame | None:
-    """The latest version of the run statistics, or None before any run."""
+    """The latest statistics of every run and source, or None before any run."""
     if not exists(spark, layout.run_stats):
         return None
-    versions = spark.read.parquet(layout.run_stats)
-    latest = versions.agg(F.max("as_of").alias("as_of"))
-    return versions.join(latest, "as_of", "left_semi").select(*RUN_STATS_COLUMNS)
+    latest = F.max_by(F.struct(*RUN_STATS_COLUMNS), "as_of").alias("latest")
+    return spark.read.parquet(layout.run_stats).groupBy("run_id", "source").agg(latest).select("latest.*")
 
 
 def read_observations(spark: SparkSession, layout: StoreLayout) -> DataFrame:
@@ -167,22 +166,27 @@ def collection_run(
     # run again and the store's anti-join skips what was already appended.
     payload_outcomes(parsed).write.mode("append").parquet(layout.ledger)
 
+    # Only runs with payloads in this batch, and newly logged ones, can have changed.
+    attempted = attempted_sources(payloads, collection_runs)
+    previous = read_run_stats(spark, layout)
+    if previous is not None:
+        pair = ["run_id", "source"]
+        unchanged = previous.select(*pair).join(attempted_sources(payloads, None), pair, "left_anti")
+        attempted = attempted.join(unchanged, pair, "left_anti")
+    checkpoint_root(spark)
+    attempted = attempted.checkpoint()
+    # Run ids increase, so this range skips the files that earlier loads wrote.
+    first, last = attempted.agg(F.min("run_id"), F.max("run_id")).first()
+    changed = F.col("run_id").between(F.lit(first), F.lit(last))
     stats = run_stats(
-        spark.read.parquet(layout.ledger),
-        read_observations(spark, layout),
-        attempted_sources(payloads, collection_runs),
+        spark.read.parquet(layout.ledger).where(changed),
+        read_observations(spark, layout).where(changed),
+        attempted,
         failed_pairs,
     )
-    # Statistics are versioned, never replaced: each job appends its full
-    # table under a new ``as_of`` and readers take the latest version.
-    previous = read_run_stats(spark, layout)
-    if previous is not None:
-        # Runs from earlier batches keep their rows; this batch's are recomputed.
-        stats = stats.unionByName(previous.join(stats.select("run_id", "source"), ["run_id", "source"], "left_anti"))
-    staged = layout.path(f"run_stats_staged-{uuid.uuid4().hex[:12]}")
-    stats.write.parquet(staged)
+    # Statistics are never replaced: readers take the latest row of each run and source.
     version = F.lit(f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
-    spark.read.parquet(staged).withColumn("as_of", version).write.mode("append").parquet(layout.run_stats)
+    stats.withColumn("as_of", version).write.mode("append").parquet(layout.run_stats)
     return LoadResult(layout, appended)
 
 

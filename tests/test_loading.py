@@ -32,6 +32,25 @@ def test_rerun_appends_nothing(spark, data_dir, scratch_dir):
     assert stats.agg(F.sum("new")).first()[0] == first.appended
 
 
+def test_a_load_writes_statistics_of_its_own_runs(spark, data_dir, scratch_dir):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    rest = (t.watchlist_lines, t.collection_runs, t.source_catalog)
+    whole, split = (load.StoreLayout(os.path.join(scratch_dir, name)) for name in ("whole", "split"))
+    load.collection_run(spark, t.payloads, *rest, whole)
+    late = F.col("fetched_at") >= F.lit("2026-06-01 00:00:00").cast("timestamp")
+    load.collection_run(spark, t.payloads.where(~late), *rest, split)
+    load.collection_run(spark, t.payloads.where(late), *rest, split)
+    assert load.read_run_stats(spark, split).exceptAll(load.read_run_stats(spark, whole)).isEmpty()
+    assert load.read_run_stats(spark, whole).exceptAll(load.read_run_stats(spark, split)).isEmpty()
+    versions = spark.read.parquet(split.run_stats)
+    second = versions.where(F.col("as_of") == versions.agg(F.max("as_of")).first()[0])
+    loaded = t.payloads.where(late).select("run_id", "source_name").distinct()
+    assert sorted(second.select("run_id", "source").collect()) == sorted(loaded.collect())
+    # A batch without payloads changes nothing.
+    load.collection_run(spark, t.payloads.limit(0), *rest, split)
+    assert load.read_run_stats(spark, split).count() == load.read_run_stats(spark, whole).count()
+
+
 def test_batches_in_fetch_order_equal_one_batch(spark, data_dir, scratch_dir):
     t = Tables(spark, os.path.join(data_dir, "sf0.01"))
     whole = load.StoreLayout(os.path.join(scratch_dir, "whole"))

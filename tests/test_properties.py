@@ -1,10 +1,12 @@
 """Properties of the whole job and of its physical plan."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from ctiflow import jobs
+from ctiflow.operators import profiles
 from ctiflow.operators.observations import first_records
 from ctiflow.sources import router
 from ctiflow.sources.tables import Tables
@@ -48,6 +50,28 @@ def test_no_window_or_single_partition_exchange(spark, data_dir):
         assert "Exchange SinglePartition" not in plan, name
 
 
+def _ran(df):
+    """The plan as it ran, after adaptive changes."""
+    df.collect()
+    return _plan(df).split("== Initial Plan ==")[0]
+
+
+def test_coverage_shuffles_no_rows_of_its_result(spark, data_dir, monkeypatch):
+    """With a watchlist too large to broadcast, only runs and parts of it are shuffled."""
+    monkeypatch.setattr(profiles, "DOMAINS_AT_ONCE", 7)
+    folder = os.path.join(data_dir, "sf0.001")
+    expected = sorted(jobs.watchlist_coverage(spark, folder).collect())
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.watchlist_coverage(spark, folder)
+        plan = _ran(df)
+        assert expected and sorted(df.collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert not re.search(r"hashpartitioning\(run_id#\d+L, domain#", plan)
+
+
 def test_star_schema_queryable_with_sql(spark, data_dir):
     from ctiflow.plans import warehouse
 

@@ -72,6 +72,13 @@ def test_coverage_shuffles_no_rows_of_its_result(spark, data_dir, monkeypatch):
     assert not re.search(r"hashpartitioning\(run_id#\d+L, domain#", plan)
 
 
+def test_reports_on_one_source_parse_no_other(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    for name in ("severity_distribution", "published_range", "cve_timeline", "reputation_report"):
+        plan = _plan(getattr(jobs, name)(spark, folder))
+        assert "ArrowEvalPython" not in plan and "from_xml" not in plan, name
+
+
 def test_star_schema_queryable_with_sql(spark, data_dir):
     from ctiflow.plans import warehouse
 

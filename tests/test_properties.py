@@ -79,6 +79,11 @@ def test_reports_on_one_source_parse_no_other(spark, data_dir):
         assert "ArrowEvalPython" not in plan and "from_xml" not in plan, name
 
 
+def test_conflicts_parse_payloads_once(spark, data_dir):
+    plan = _ran(jobs.duplicate_conflicts(spark, os.path.join(data_dir, "sf0.001")))
+    assert len(re.findall(r"\bArrowEvalPython\b", plan)) == 1
+
+
 def test_star_schema_queryable_with_sql(spark, data_dir):
     from ctiflow.plans import warehouse
 

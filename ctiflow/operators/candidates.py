@@ -75,32 +75,60 @@ def with_deletions(text: Column, most: int) -> Column:
     return texts
 
 
-def _middle(domain: Column) -> Column:
-    """Where a domain is split: in the middle of what stands before its last label.
+# Where a domain may be split; what is longer tells domains apart anyway.
+LAST_CUT = 63
+# Names are few bytes but much work, so their size doesn't tell how many tasks they need.
+NAMES_OF_TASK = 1000
+# Up to so many watched domains, their parts are sent to the names.
+SENT_DOMAINS = 200_000
 
-    Both parts then tell domains apart; top-level domains alone don't.
+
+def _split(watched: DataFrame, edits: int) -> DataFrame:
+    """Domains in two parts, ``first`` and ``second``, that few other domains share.
+
+    Many domains end alike, and some begin alike.  A part like that would be compared
+    with most names, so each domain is split where both parts tell it from others, even
+    without the ``edits`` characters next to the cut.
     """
-    stem = F.length(domain) - F.length(F.substring_index(domain, ".", -1))
-    return F.greatest(F.ceil(stem / 2), F.lit(1)).cast("int")
+    size = F.length("domain")
+    cuts = watched.select(
+        "domain", F.explode(F.sequence(F.lit(1), F.greatest(F.least(size - 1, F.lit(LAST_CUT)), F.lit(1)))).alias("cut")
+    ).select(
+        "domain",
+        "cut",
+        F.substring("domain", F.lit(1), F.col("cut") - edits).alias("begin"),
+        F.substring("domain", F.col("cut") + 1 + edits, size).alias("end"),
+    )
+    begins = cuts.groupBy("begin").agg(F.count(F.lit(1)).alias("begin_alike"))
+    ends = cuts.groupBy("end").agg(F.count(F.lit(1)).alias("end_alike"))
+    best = F.struct(F.col("begin_alike") + F.col("end_alike"), F.abs(size - 2 * F.col("cut")), "cut")
+    return (
+        cuts.join(begins, "begin")
+        .join(ends, "end")
+        .groupBy("domain")
+        .agg(F.min(best).getField("cut").alias("cut"))
+        .select(
+            "domain",
+            F.substring("domain", F.lit(1), F.col("cut")).alias("first"),
+            F.substring("domain", F.col("cut") + 1, size).alias("second"),
+        )
+    )
 
 
 def lookalike_domains(candidates: DataFrame, domains: DataFrame, max_distance: int = 3) -> DataFrame:
     """Names that few insertions, deletions or replacements turn into a watched domain.
 
     ``candidates`` are hosts with ``first_seen_at``; names are these and the domains
-    above them, but for those above watched domains.  Of at most k edits, one half of
-    the domain has at most k // 2, and texts that far apart share a text after as many
-    deletions.  So names and domains meet by what deletions leave of their halves, and
+    above them, but for those above watched domains.  Of at most k edits, one of two parts
+    of the domain has at most k // 2, and texts that far apart share a text after as many
+    deletions.  So names and domains meet by what deletions leave of their parts, and
     only those are compared in full.
     """
     watched = compared(domains)
     edits = max_distance // 2
-    sizes = watched.agg(
-        F.max(F.length("domain")).alias("longest"),
-        F.max(_middle(F.col("domain"))).alias("head"),
-        F.max(F.length("domain") - _middle(F.col("domain"))).alias("tail"),
-    ).first()
-    longest, head, tail = (size or 0 for size in sizes)
+    split = _split(watched, edits)
+    sizes = split.agg(*[F.max(F.length(c)) for c in ("domain", "first", "second")], F.count(F.lit(1))).first()
+    longest, head, tail, count = (size or 0 for size in sizes)
 
     own = F.explode(parent_domains(F.col("hostname"), longest + max_distance))
     names = (
@@ -115,26 +143,23 @@ def lookalike_domains(candidates: DataFrame, domains: DataFrame, max_distance: i
     names = names.join(above, "lookalike", "left_anti")
 
     def keys(side: str, parts: Column) -> Column:
-        left = F.array_distinct(F.flatten(F.transform(parts, lambda p: with_deletions(p, edits))))
-        return F.transform(left, lambda t: F.concat(F.lit(side), t))
+        left = F.flatten(F.transform(parts, lambda p: with_deletions(p, edits)))
+        return F.array_distinct(F.transform(left, lambda t: F.xxhash64(F.lit(side), t)))
 
     name, size = F.col("lookalike"), F.length("lookalike")
     heads = F.transform(F.sequence(F.lit(0), F.least(size, F.lit(head + edits))), lambda n: F.substring(name, F.lit(1), n))
     tails = F.transform(
         F.sequence(F.lit(0), F.least(size, F.lit(tail + edits))), lambda n: F.substring(name, size - n + 1, n)
     )
-    domain, middle = F.col("domain"), _middle(F.col("domain"))
-    first = F.substring(domain, F.lit(1), middle)
-    second = F.substring(domain, middle + 1, F.length(domain))
-    of_names = names.select(
+    of_names = names.repartition(names.count() // NAMES_OF_TASK + 1, "lookalike").select(
         "lookalike", F.explode(F.concat(keys("<", heads), keys(">", tails))).alias("part")
     )
-    of_domains = watched.select(
-        "domain", F.explode(F.concat(keys("<", F.array(first)), keys(">", F.array(second)))).alias("part")
+    of_domains = split.select(
+        "domain", F.explode(F.concat(keys("<", F.array("first")), keys(">", F.array("second")))).alias("part")
     )
     distance = F.levenshtein("lookalike", "domain", max_distance)
     near = (
-        of_names.join(of_domains, "part")
+        of_names.join(of_domains.hint("broadcast" if count <= SENT_DOMAINS else "merge"), "part")
         .where(F.abs(F.length("lookalike") - F.length("domain")) <= max_distance)
         .select("lookalike", "domain", distance.alias("distance"))
         .where("distance > 0")

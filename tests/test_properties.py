@@ -1,12 +1,14 @@
 """Properties of the whole job and of its physical plan."""
 
+import itertools
 import os
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from ctiflow import jobs
-from ctiflow.operators import profiles
+from ctiflow.operators import candidates, profiles
 from ctiflow.operators.observations import first_records
 from ctiflow.sources import router
 from ctiflow.sources.tables import Tables
@@ -84,6 +86,16 @@ def test_conflicts_parse_payloads_once(spark, data_dir):
     assert len(re.findall(r"\bArrowEvalPython\b", plan)) == 1
 
 
+def test_watched_domains_that_end_alike_are_split_apart(spark):
+    """No part of a domain is one that most names have as well."""
+    words = ["".join(w) for w in itertools.product("abcdefgh", repeat=3)]
+    watched = spark.createDataFrame([(f"{w}{w[::-1]}.example.net",) for w in words], "domain string")
+    parts = candidates._split(watched, 1).collect()
+    assert sorted(r["first"] + r["second"] for r in parts) == sorted(r["domain"] for r in watched.collect())
+    for side in ("first", "second"):
+        assert max(Counter(r[side] for r in parts).values()) <= 8
+
+
 def test_star_schema_queryable_with_sql(spark, data_dir):
     from ctiflow.plans import warehouse
 

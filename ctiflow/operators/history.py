@@ -22,15 +22,17 @@ UNSTABLE_SUMMARIES = ["packetstorm"]
 
 
 def _digest(*columns: Column | str) -> Column:
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
+    """128 bits of SHA-256 as bytes: each record carries digests through every step."""
+    return F.substring(F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)), 1, 16)
 
 
 def described(records: DataFrame) -> DataFrame:
-    """Records with ``content_hash``, ``content``, which is equal for records that say
-    the same, and ``text_id``, which names their exact columns."""
+    """Records with ``content_hash`` as bytes, ``content``, which is equal for records that
+    say the same, and ``text_id``, which names their exact columns."""
     stable = F.when(~F.col("source_name").isin(UNSTABLE_SUMMARIES), F.col("summary"))
     return (
         with_content_hash(records)
+        .withColumn("content_hash", F.unhex("content_hash"))
         .withColumn("summary", stable)
         .withColumn("tags", F.array_distinct("tags"))
         .withColumn(
@@ -83,7 +85,7 @@ def read_history(tables: Increments) -> DataFrame:
     versions = tables.latest("versions", ["content_hash"])
     texts = tables.read("texts").drop("load")
     return versions.join(texts, "text_id").select(
-        "content_hash", "version", *COLUMNS, "valid_from", "valid_to", "sightings"
+        F.lower(F.hex("content_hash")).alias("content_hash"), "version", *COLUMNS, "valid_from", "valid_to", "sightings"
     )
 
 

@@ -72,7 +72,7 @@ class Load:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Store rows and return them as stored."""
-        rows.write.parquet(self._path(table))
+        rows.write.option("compression", "zstd").parquet(self._path(table))
         return self.written(table)
 
     def written(self, table: str) -> DataFrame:

@@ -8,7 +8,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from ctiflow import jobs
-from ctiflow.operators import candidates, profiles
+from ctiflow.operators import candidates, history, profiles
+from ctiflow.operators.increments import Increments
 from ctiflow.operators.observations import first_records
 from ctiflow.sources import router
 from ctiflow.sources.tables import Tables
@@ -96,6 +97,15 @@ def test_watched_domains_that_end_alike_are_split_apart(spark):
         assert max(Counter(r[side] for r in parts).values()) <= 8
 
 
+def test_history_carries_short_digests(spark, data_dir, scratch_dir):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    tables = Increments(spark, scratch_dir + "/history")
+    history.extend_history(tables, router.records_from_parsed(router.parse_payloads(t.payloads, t.watchlist_lines)))
+    row = tables.read("sightings").first()
+    assert [len(row[c]) for c in ("content_hash", "content", "text_id")] == [32, 16, 16]
+    assert all(len(r["content_hash"]) == 64 for r in history.read_history(tables).collect())
+
+
 def test_star_schema_queryable_with_sql(spark, data_dir):
     from ctiflow.plans import warehouse
 

@@ -106,6 +106,14 @@ def test_history_carries_short_digests(spark, data_dir, scratch_dir):
     assert all(len(r["content_hash"]) == 64 for r in history.read_history(tables).collect())
 
 
+def test_python_gets_pages_in_batches_of_limited_bytes(spark, data_dir):
+    jobs._tables(spark, os.path.join(data_dir, "sf0.001"))
+    sizes = F.pandas_udf(lambda pages: pages.map(lambda _: len(pages)), "int")
+    page = F.concat(F.repeat(F.lit("<p>listing</p>"), 5000), F.col("id").cast("string"))
+    most = spark.range(0, 400, 1, 1).select(sizes(page).alias("n")).agg(F.max("n")).first()[0]
+    assert 0 < most < 100
+
+
 def test_star_schema_queryable_with_sql(spark, data_dir):
     from ctiflow.plans import warehouse
 

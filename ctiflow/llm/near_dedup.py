@@ -32,6 +32,7 @@ FIELDS = BANDS * ROWS
 # blocks of texts, whose overlaps are summed up for some runs at a time.
 SMALL_GROUP, BLOCK, SLAB = 30, 2000, 1000
 # Counters that tell common runs from rare ones, however many runs there are.
+# Only runs that texts of different classes share are counted.
 COUNTERS = 1 << 18
 
 SIGNATURES = T.StructType(
@@ -201,10 +202,18 @@ def rarest_runs(bagged: DataFrame, least: float) -> DataFrame:
     A text of n runs has at least ``least * n`` in common with a similar one, so it
     can't miss that one in more than the others.  This holds for any order of runs that
     is the same for all texts; the order by frequency keeps common phrases out.
+
+    Runs that no text of another root has come first in that order.  They can't
+    connect anything, so they count among the rarest but make no rows.
     """
     slot = F.pmod("run", F.lit(COUNTERS)).alias("slot")
-    counts = bagged.select(F.explode("bag").alias("run")).groupBy(slot).agg(F.count(F.lit(1)).alias("n"))
-    found = counts.toArrow()
+    shared = (
+        bagged.select("root", F.explode("bag").alias("run"))
+        .groupBy("run")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+        .where("low < high")
+    )
+    found = shared.groupBy(slot).agg(F.sum("n").alias("n")).toArrow()
     often = np.zeros(COUNTERS, np.int64)
     often[found.column("slot").to_numpy()] = found.column("n").to_numpy()
 
@@ -214,7 +223,9 @@ def rarest_runs(bagged: DataFrame, least: float) -> DataFrame:
             for runs in batch.column("bag"):
                 runs = runs.values.to_numpy()
                 use = len(runs) - int(np.ceil(least * len(runs) - 1e-6)) + 1
-                chosen.append(runs[np.lexsort((runs, often[runs & (COUNTERS - 1)]))[:use]])
+                n = often[runs & (COUNTERS - 1)]
+                rarest = np.lexsort((runs, n))[:use]
+                chosen.append(runs[rarest[n[rarest] > 0]])
             if chosen:
                 sizes = [len(c) for c in chosen]
                 node, root = (pa.array(np.repeat(batch.column(c).to_numpy(), sizes)) for c in ("node", "root"))
@@ -362,7 +373,7 @@ def near_copies(
             if not large.isEmpty():
                 # Most texts of a large group share common phrases only, and no rare run.
                 nodes = written(large.select("node", "root").distinct(), "large-groups")
-                rare = rarest_runs(bagged.join(nodes, "node"), least)
+                rare = stored(rarest_runs(bagged.join(nodes, "node"), least))
                 sharing = rare.groupBy("run").agg(
                     F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high")
                 )

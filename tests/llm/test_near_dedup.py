@@ -75,6 +75,20 @@ def test_rarest_runs_of_similar_texts_meet(spark):
         assert len(rare[node]) <= 0.2 * len(bags[node][2]) + 1
 
 
+def test_runs_of_one_class_make_no_rows(spark):
+    # Half of each text is a common phrase; of the rest, only two texts share a part.
+    common = list(range(100))
+    bags = [(k, k, common + list(range(1000 * k, 1000 * k + 100))) for k in range(1, 41)]
+    bags += [(41, 41, common + list(range(1000, 1095)) + list(range(41000, 41005)))]
+    # These two are in one class already, so that their own runs connect nothing new.
+    bags += [(k, 42, common + list(range(42000, 42100))) for k in (42, 43)]
+    table = spark.createDataFrame(bags, "node long, root long, bag array<int>")
+    rare = near_dedup.rarest_runs(table, 0.8).collect()
+    assert {r.node for r in rare} == {1, 41}
+    assert {r.run for r in rare} <= set(range(1000, 1095))
+    assert {r.run for r in rare if r.node == 1} & {r.run for r in rare if r.node == 41}
+
+
 def test_signatures_estimate_weighted_similarity():
     a = "to be or not to be that is " * 30 + sentence(0, 200)
     b = "to be or not to be that is " * 10 + sentence(0, 260)
